@@ -4,60 +4,23 @@ A line ``<NAME>\\t<NN%>`` opens a speech by NAME and any line starting with
 ``</`` closes the open speech. A line belongs to the speaker of the latest
 opening before it, unless a closing came in between.
 
-"Latest event before this line" is a running maximum along each file, and
-a running maximum is associative, so it is computed in three bounded steps
-instead of one window over a whole file (one collected-works file can hold
-a large share of all lines, and a per-file window would put it in a single
-task):
-
-1. inside buckets of ``width`` consecutive line numbers, a window gives the
-   latest event before each line (at most ``width`` rows per window);
-2. each bucket's own latest event is carried across the buckets of a
-   super-bucket of ``width`` buckets (at most ``width`` rows per window);
-3. each super-bucket's latest event is carried across the file's
-   super-buckets (one row per ``width * width`` line numbers).
-
-A line's latest event is the greatest of the three.
+Events are structs led by their line number, so "latest event before this
+line" is the running maximum of events along the file, computed by
+``max_before`` without ever putting a whole file into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcount.functions.text import is_kept_line, trim_phrase
+from quillcount.operators.running import BUCKET_WIDTH, max_before
 
 # A speech opening: '<' NAME '>' TAB '<' digits '%>'; NAME has no '<', '>', tab or '/'.
 SPEECH_OPEN_PATTERN = r"\A<([^<>\t/]+)>\t<[0-9]+%>\z"
 SPEECH_CLOSE_PREFIX = "</"
 
-BUCKET_WIDTH = 4096
-
-
-def latest_before(df: DataFrame, group: str, order: str, event: str, width: int = BUCKET_WIDTH) -> DataFrame:
-    """Add ``latest``: the greatest non-null ``event`` of earlier rows of the group.
-
-    ``event`` must be a struct whose first field is the ``order`` value, so
-    the greatest event is the latest one. Rows are ordered by ``order``,
-    unique within ``group``.
-    """
-    b1 = F.floor(F.col(order) / width)
-    rows = df.withColumn("_b1", b1).withColumn("_b2", F.floor(F.col("_b1") / width))
-    before = Window.partitionBy(group, "_b1").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_local", F.max(event).over(before))
-
-    buckets = rows.groupBy(group, "_b2", "_b1").agg(F.max(event).alias("_m1"))
-    in_b2 = Window.partitionBy(group, "_b2").orderBy("_b1").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_p1", F.max("_m1").over(in_b2))
-
-    supers = buckets.groupBy(group, "_b2").agg(F.max("_m1").alias("_m2"))
-    in_file = Window.partitionBy(group).orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
-    supers = supers.withColumn("_p2", F.max("_m2").over(in_file)).select(group, "_b2", "_p2")
-
-    carry = buckets.join(supers, [group, "_b2"]).select(group, "_b1", F.greatest("_p1", "_p2").alias("_carry"))
-    out = rows.join(carry, [group, "_b1"], "left")
-    return out.withColumn("latest", F.greatest("_local", "_carry")).drop("_b1", "_b2", "_local", "_carry")
-
 
 def speech_events(lines: DataFrame) -> DataFrame:
     """Lines with an ``event`` struct ``(line_no, opens, speaker)`` or null."""
@@ -90,7 +53,7 @@ def attribute_speakers(lines: DataFrame, width: int = BUCKET_WIDTH) -> tuple[Dat
     in the running maximum.
     """
     marked = speech_events(lines).where(F.col("event").isNotNull() | spoken(F.col("line")))
-    with_latest = latest_before(marked, "file_path", "line_no", "event", width)
+    with_latest = max_before(marked, ["file_path"], "line_no", "event", "latest", width)
     openings = with_latest.where(F.col("event.opens")).select("file_path", "line_no", F.col("event.speaker").alias("speaker"))
     attributed = with_latest.where(
         F.col("event").isNull() & F.col("latest").isNotNull() & F.col("latest.opens")

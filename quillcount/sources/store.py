@@ -32,8 +32,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[bool, list[int]]:
-    """Whether the folder exists, and its committed version numbers."""
+def _versions(spark: SparkSession, path: str, committed_only: bool = True) -> tuple[bool, list[int]]:
+    """Whether the folder exists, and its (committed) version numbers."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return False, []
@@ -41,11 +41,17 @@ def _versions(spark: SparkSession, path: str) -> tuple[bool, list[int]]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if not committed_only or fs.exists(status.getPath().suffix("/_SUCCESS")):
                 found.append(int(name[len(_VERSION_PREFIX):]))
     return True, sorted(found)
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    """A version number above every existing folder, even one a failed write left."""
+    _, every = _versions(spark, path, committed_only=False)
+    return (every[-1] if every else 0) + 1
+
+
 def _version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
 
@@ -67,18 +73,24 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def upsert_rows(current: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def upsert_rows(current: DataFrame, rows: DataFrame, key: str | list[str]) -> DataFrame:
     """``current`` with every key of ``rows`` replaced by its row in ``rows``.
 
     Stored keys the new rows do not carry keep their stored values (a NULL
     count included); new keys are added. Keys are unique on both sides, so
     the anti join has no hot key.
     """
-    return current.join(rows.select(key), key, "left_anti").unionByName(rows.select(*current.columns))
+    keys = [key] if isinstance(key, str) else list(key)
+    return current.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*current.columns))
 
 
 def upsert_table(
-    spark: SparkSession, path: str, rows: DataFrame, key: str, schema: StructType, base: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: str | list[str],
+    schema: StructType,
+    base: DataFrame | None = None,
 ) -> int:
     """Upsert ``rows`` into the table at ``path`` and return the new version.
 
@@ -92,14 +104,14 @@ def upsert_table(
     else:
         current = scan_table(spark, path, schema)
     merged = upsert_rows(current, rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]), key)
-    target = version + 1
+    target = _next_version(spark, path)
     merged.write.mode("errorifexists").parquet(_version_path(path, target))
     return target
 
 
 def write_table(spark: SparkSession, path: str, rows: DataFrame, schema: StructType) -> int:
     """Replace the table's contents with ``rows`` as a new version."""
-    target = current_version(spark, path) + 1
+    target = _next_version(spark, path)
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
         "errorifexists"
     ).parquet(_version_path(path, target))

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quillcount.operators.speeches import attribute_speakers, latest_before
+from quillcount.operators.running import max_before
+from quillcount.operators.speeches import attribute_speakers
 from quillcount.plans import speakers as sp
 from tests.conftest import assert_same_rows, duck_connect
 
@@ -36,7 +37,7 @@ def test_latest_before_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, n bigint, v bigint").withColumn(
         "ev", F.when(F.col("v").isNotNull(), F.struct(F.col("n").alias("n"), F.col("v").alias("v")))
     )
-    got = {(r.g, r.n): (r.latest.v if r.latest else None) for r in latest_before(df, "g", "n", "ev", width=4).collect()}
+    got = {(r.g, r.n): (r.latest.v if r.latest else None) for r in max_before(df, ["g"], "n", "ev", "latest", width=4).collect()}
     want = {}
     for f in ("a", "b", "c"):
         last = None
