@@ -18,7 +18,7 @@ DELIMITERS: tuple[str, ...] = ("[", "]", "(", ")", " ", ",", "!", ".", ";", ":")
 # Trimming removes every character whose code point is U+0020 or lower.
 TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Line terminators of text files: CRLF, CR or LF.
 LINE_BREAK_PATTERN = "\r\n|\r|\n"
@@ -98,6 +98,7 @@ def trim_phrase(text: Column) -> Column:
 
 
 def ltrim_controls(text: Column) -> Column:
+    """Strip leading characters up to U+0020."""
     return F.ltrim(text, F.lit(TRIM_CHARS))
 
 

@@ -27,11 +27,11 @@ def max_before(df: DataFrame, group: list[str], order: str, value: str, out: str
 
     ``order`` values are integers, unique within a group.
     """
-    rows = df.withColumn("_b1", F.floor(F.col(order) / width)).withColumn("_b2", F.floor(F.col("_b1") / width))
+    base = df.withColumn("_b1", F.floor(F.col(order) / width)).withColumn("_b2", F.floor(F.col("_b1") / width))
     before = Window.partitionBy(*group, "_b1").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_local", F.max(value).over(before))
+    rows = base.withColumn("_local", F.max(value).over(before))
 
-    buckets = rows.groupBy(*group, "_b2", "_b1").agg(F.max(value).alias("_m1"))
+    buckets = base.groupBy(*group, "_b2", "_b1").agg(F.max(value).alias("_m1"))
     in_b2 = Window.partitionBy(*group, "_b2").orderBy("_b1").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_p1", F.max("_m1").over(in_b2))
 

@@ -54,10 +54,11 @@ def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = HEAVY_HITTER_CO
     """
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count bigint")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    slack = merged.where(F.col("word").isNull())
-    top = merged.where(F.col("word").isNotNull()).orderBy(F.desc("count"), F.asc("word")).limit(k)
+    # The summed subtractions travel as the row with a null word, which sorts
+    # first; the k largest counters follow it.
+    leading = merged.orderBy(F.col("word").isNotNull(), F.desc("count"), F.asc("word")).limit(k + 1)
     total_slack = F.max(F.when(F.col("word").isNull(), F.col("count"))).over(Window.partitionBy(F.lit(0)))
-    both = top.unionByName(slack).withColumn("slack", F.coalesce(total_slack, F.lit(0)))
-    return both.where(F.col("word").isNotNull()).select(
+    with_slack = leading.withColumn("slack", F.coalesce(total_slack, F.lit(0)))
+    return with_slack.where(F.col("word").isNotNull()).select(
         "word", (F.col("count") + F.col("slack")).cast("bigint").alias("est_count")
     )

@@ -43,19 +43,23 @@ def spoken(line: Column) -> Column:
     return is_kept_line(line) & ~trim_phrase(line).startswith("<")
 
 
-def attribute_speakers(lines: DataFrame, width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """Speech openings and spoken lines with their speaker.
+def speaker_lines(lines: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """Speech openings and spoken lines, each with its speaker.
 
     ``lines`` is ``(file_path, line_no, line)`` with each line once. Returns
-    ``(openings, attributed)``: openings as ``(file_path, line_no, speaker)``
-    and spoken lines as ``(file_path, line_no, speaker, phrase)``; lines
-    outside any speech are left out. Only event and spoken lines take part
+    ``(file_path, line_no, speaker, opening, phrase)``: ``opening`` rows are
+    the speech openings, the others the spoken lines inside a speech (lines
+    outside any speech are left out). Only event and spoken lines take part
     in the running maximum.
     """
     marked = speech_events(lines).where(F.col("event").isNotNull() | spoken(F.col("line")))
     with_latest = max_before(marked, ["file_path"], "line_no", "event", "latest", width)
-    openings = with_latest.where(F.col("event.opens")).select("file_path", "line_no", F.col("event.speaker").alias("speaker"))
-    attributed = with_latest.where(
-        F.col("event").isNull() & F.col("latest").isNotNull() & F.col("latest.opens")
-    ).select("file_path", "line_no", F.col("latest.speaker").alias("speaker"), trim_phrase(F.col("line")).alias("phrase"))
-    return openings, attributed
+    opening = F.coalesce(F.col("event.opens"), F.lit(False))
+    attributed = F.col("event").isNull() & F.col("latest").isNotNull() & F.col("latest.opens")
+    return with_latest.where(opening | attributed).select(
+        "file_path",
+        "line_no",
+        F.when(opening, F.col("event.speaker")).otherwise(F.col("latest.speaker")).alias("speaker"),
+        opening.alias("opening"),
+        trim_phrase(F.col("line")).alias("phrase"),
+    )

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quillcount.functions.text import (
     DELIMITERS,
-    TRIM_CHARS,
     is_hidden_path,
+    ltrim_controls,
     tokens,
     trim_phrase,
     utf16_length,
@@ -49,18 +49,22 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str, keep_empty: bool =
     return ops.word_counts(ops.words(corpus_phrases(spark, tables_dir), keep_empty=keep_empty))
 
 
+def top_lists_from_items(items: DataFrame, k: int) -> DataFrame:
+    """The three top-k lists as ``(list, rank, item, value)`` from keyed items.
+
+    All three lists come out of one ``row_number() <= k`` window per list,
+    limited inside each task before its small shuffle.
+    """
+    ranked = top_k_per_group(ops.list_rows(items), ["list"], [F.desc("value"), F.asc("item")], k)
+    return ranked.select("list", "rank", "item", "value")
+
+
 def top_lists(phrase_sizes: DataFrame, word_counts: DataFrame, k: int) -> DataFrame:
-    """The three top-k lists as ``(list, rank, item, value)`` rows."""
-    longest_phrases = top_k(phrase_sizes, [F.desc("size"), F.asc("phrase")], k).select(
-        F.lit("longest_phrases").alias("list"), "rank", F.col("phrase").alias("item"), F.col("size").cast("bigint").alias("value")
-    )
-    longest_words = top_k(ops.word_sizes(word_counts), [F.desc("size"), F.asc("word")], k).select(
-        F.lit("longest_words").alias("list"), "rank", F.col("word").alias("item"), F.col("size").cast("bigint").alias("value")
-    )
-    common_words = top_k(word_counts, [F.desc("count"), F.asc("word")], k).select(
-        F.lit("common_words").alias("list"), "rank", F.col("word").alias("item"), F.col("count").cast("bigint").alias("value")
-    )
-    return longest_phrases.unionByName(longest_words).unionByName(common_words)
+    """The three top-k lists from a phrase-size table and a word-count table."""
+    items = phrase_sizes.select(
+        F.lit("phrase").alias("kind"), F.col("phrase").alias("key"), F.lit(None).cast("bigint").alias("count")
+    ).unionByName(word_counts.select(F.lit("word").alias("kind"), F.col("word").alias("key"), F.col("count").cast("bigint")))
+    return top_lists_from_items(items, k)
 
 
 # ---------------------------------------------------------------- scans and line operators
@@ -150,9 +154,7 @@ def top_common_words(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_
 
 def top_lists_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_SIZE) -> DataFrame:
     """Longest phrases, longest words and commonest words, k = 5 each."""
-    phrases = corpus_phrases(spark, tables_dir)
-    counts = ops.word_counts(ops.words(phrases))
-    return top_lists(ops.phrase_sizes(phrases), counts, k)
+    return top_lists_from_items(ops.keyed_items(corpus_phrases(spark, tables_dir)), k)
 
 
 def corpus_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -171,24 +173,33 @@ def word_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listed non-hidden file: kept lines, tokens, vocabulary and longest phrase.
 
-    Per-file word totals come from per-file word counts, so each line is
-    tokenized once; every aggregate here combines partially before its
-    shuffle, so one huge file costs no more than many small ones.
+    Each phrase and its tokens go through one ``posexplode``: the phrase row
+    carries its size, token rows their word. A first aggregation per
+    ``(file, kind, word)`` gives per-file word counts and line totals, a
+    second folds them per file. Both combine partially before their
+    shuffles, so one huge file costs no more than many small ones.
     """
     phrases = corpus_phrases(spark, tables_dir, keys=["file_path"])
-    per_line = phrases.groupBy("file_path").agg(
-        F.count(F.lit(1)).cast("bigint").alias("processed_lines"),
-        F.max(utf16_length(F.col("phrase"))).alias("max_phrase_size"),
+    exploded = phrases.select(
+        "file_path", F.posexplode(F.concat(F.array(F.col("phrase")), tokens(F.col("phrase")))).alias("pos", "item")
     )
-    per_word = (
-        ops.word_counts(ops.words(phrases, keys=["file_path"]), keys=["file_path"])
-        .groupBy("file_path")
-        .agg(F.sum("count").cast("bigint").alias("word_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_words"))
+    is_line = F.col("pos") == 0
+    per_key = exploded.select(
+        "file_path",
+        is_line.alias("is_line"),
+        F.when(~is_line, F.lower(F.col("item"))).alias("word"),
+        F.when(is_line, utf16_length(F.col("item"))).alias("size"),
+    ).groupBy("file_path", "is_line", "word").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("max_size"))
+    per_file = per_key.groupBy("file_path").agg(
+        F.sum(F.when(F.col("is_line"), F.col("n"))).alias("processed_lines"),
+        F.sum(F.when(~F.col("is_line"), F.col("n"))).alias("word_count"),
+        F.count(F.when(~F.col("is_line"), 1)).alias("distinct_words"),
+        F.max(F.when(F.col("is_line"), F.col("max_size"))).alias("max_phrase_size"),
     )
     listing = read_table(spark, tables_dir, "corpus_files").select("file_path").where(
         ~is_hidden_path(F.col("file_path"))
     )
-    joined = listing.join(per_line, "file_path", "left").join(per_word, "file_path", "left")
+    joined = listing.join(per_file, "file_path", "left")
     return joined.select(
         "file_path",
         F.coalesce("processed_lines", F.lit(0)).cast("bigint").alias("processed_lines"),
@@ -266,7 +277,7 @@ def word_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def markup_line_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markup lines and whether the filter drops them or keeps them as phrases."""
     lines = corpus_lines(spark, tables_dir)
-    lead_trimmed = F.ltrim(F.col("line"), F.lit(TRIM_CHARS))
+    lead_trimmed = ltrim_controls(F.col("line"))
     markup = lines.where(lead_trimmed.startswith("<")).select(
         trim_phrase(F.col("line")).alias("markup"), F.col("line").startswith("<").alias("dropped")
     )

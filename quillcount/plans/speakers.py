@@ -6,27 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcount.operators import corpus as ops
-from quillcount.operators.speeches import attribute_speakers
+from quillcount.operators.speeches import speaker_lines
 from quillcount.plans.corpus_tables import corpus_lines, duckdb_lower, duckdb_tokens
 
 
 def speaker_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per speaker: speeches opened and spoken lines attributed."""
-    openings, attributed = attribute_speakers(corpus_lines(spark, tables_dir))
-    speeches = openings.groupBy("speaker").agg(F.count(F.lit(1)).cast("bigint").alias("speeches"))
-    lines = attributed.groupBy("speaker").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    both = speeches.join(lines, "speaker", "full_outer")
-    return both.select(
-        "speaker",
-        F.coalesce("speeches", F.lit(0)).cast("bigint").alias("speeches"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+    """Per speaker: speeches opened and spoken lines attributed, in one aggregation."""
+    rows = speaker_lines(corpus_lines(spark, tables_dir))
+    return rows.groupBy("speaker").agg(
+        F.count(F.when(F.col("opening"), 1)).cast("bigint").alias("speeches"),
+        F.count(F.when(~F.col("opening"), 1)).cast("bigint").alias("lines"),
     )
 
 
 def speaker_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per speaker over the lines the markup attributes."""
-    _, attributed = attribute_speakers(corpus_lines(spark, tables_dir))
-    return ops.word_counts(ops.words(attributed, keys=["speaker"]), keys=["speaker"])
+    spoken = speaker_lines(corpus_lines(spark, tables_dir)).where(~F.col("opening"))
+    return ops.word_counts(ops.words(spoken, keys=["speaker"]), keys=["speaker"])
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -17,7 +17,7 @@ from quillcount.operators import corpus as ops
 from quillcount.operators.running import max_before
 from quillcount.operators.ranking import top_k
 from quillcount.plans.batch_job import tables_as_rows
-from quillcount.plans.corpus_tables import duckdb_lower, duckdb_tokens, duckdb_utf16_length, top_lists
+from quillcount.plans.corpus_tables import duckdb_lower, duckdb_tokens, duckdb_utf16_length, top_lists_from_items
 from quillcount.plans.store_tables import stored_phrase_sizes, stored_word_counts, stored_word_sizes
 from quillcount.session import new_work_dir
 from quillcount.sources.corpus import read_table, table_path
@@ -213,7 +213,7 @@ def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int =
 
     def report(batch: DataFrame, batch_id: int) -> None:
         phrases = ops.trim_lines(batch.select("line"), keys=[])
-        lists = top_lists(ops.phrase_sizes(phrases), ops.word_counts(ops.words(phrases)), k)
+        lists = top_lists_from_items(ops.keyed_items(phrases), k)
         lists.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{work}/lists/batch={batch_id}"
         )

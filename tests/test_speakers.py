@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillcount.operators.running import max_before
-from quillcount.operators.speeches import attribute_speakers
+from quillcount.operators.speeches import speaker_lines
 from quillcount.plans import speakers as sp
 from tests.conftest import assert_same_rows, duck_connect
 
@@ -67,9 +67,9 @@ def test_speech_rules(spark):
         (14, "after"),
     ]
     df = spark.createDataFrame([("p.txt", n, t) for n, t in lines], "file_path string, line_no bigint, line string")
-    openings, attributed = attribute_speakers(df, width=4)
-    assert sorted((r.line_no, r.speaker) for r in openings.collect()) == [(1, "ANNE"), (7, "BEN"), (9, "CAL")]
-    assert sorted((r.line_no, r.speaker) for r in attributed.collect()) == [
+    rows = speaker_lines(df, width=4).collect()
+    assert sorted((r.line_no, r.speaker) for r in rows if r.opening) == [(1, "ANNE"), (7, "BEN"), (9, "CAL")]
+    assert sorted((r.line_no, r.speaker) for r in rows if not r.opening) == [
         (2, "ANNE"),
         (8, "BEN"),
         (10, "CAL"),
