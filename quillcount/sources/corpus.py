@@ -13,7 +13,7 @@ the engine never cares where lines came from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcount.functions.text import (
@@ -52,18 +52,21 @@ def clean_corpus_lines(raw: DataFrame, kept_only: bool = False) -> DataFrame:
 
     Hidden files (base name starting with ``_`` or ``.``) are skipped, as file
     readers skip them. A leading byte-order mark and one trailing CR are
-    removed. Files ingested twice repeat rows exactly, so a ``distinct`` over
-    all three columns keeps each line once; it is a hash aggregate with a
-    map-side partial step, hashed on the whole key, so a file holding a large
-    share of all lines still spreads over every reducer. With ``kept_only``
-    the line filter runs before the shuffle so dropped lines are never moved.
+    removed. Files ingested twice repeat rows exactly, so the rows are
+    hash-partitioned on ``(file_path, line_no)`` and made distinct inside
+    each partition: one shuffle, with no map-side hash table over the text
+    (copies of a file sit in different input splits, so combining before the
+    shuffle would save almost nothing). Hashing on the line number spreads a
+    file holding a large share of all lines over every reducer. With
+    ``kept_only`` the line filter runs before the shuffle so dropped lines
+    are never moved.
     """
     df = raw.where(~is_hidden_path(F.col("file_path"))).select(
         "file_path", "line_no", strip_bom_and_cr(F.col("line")).alias("line")
     )
     if kept_only:
         df = df.where(is_kept_line(F.col("line")))
-    return df.distinct()
+    return df.repartition("file_path", "line_no").distinct()
 
 
 def count_listed_files(listing: DataFrame) -> DataFrame:
@@ -107,7 +110,3 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, extra: list[str]
         *keep, F.posexplode(split_text_lines(F.col(text_col))).alias("pos", "line")
     )
     return exploded.select(*keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def kept(df: DataFrame, line: Column | None = None) -> DataFrame:
-    return df.where(is_kept_line(line if line is not None else F.col("line")))

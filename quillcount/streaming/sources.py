@@ -89,9 +89,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once; repeated deliveries are exact copies.
 
     On a stream this keeps every key seen in the state store (no watermark,
-    since late records must still count).
+    since late records must still count). On a table the records are
+    hash-partitioned on their key and made distinct inside each partition,
+    one shuffle with no map-side hash table over the values.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.repartition(*RECORD_KEY).distinct()
 
 
 def record_lines(records: DataFrame) -> DataFrame:
@@ -117,10 +121,17 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
 
 
-def starting_offsets_json(positions_rows: list, topic: str) -> str:
+EARLIEST = -2
+
+
+def starting_offsets_json(positions_rows: list, topic: str, partitions: list[int]) -> str:
     """``startingOffsets`` for the Kafka source from committed positions.
 
-    Partitions without a committed position start at the earliest offset.
+    The Kafka source wants every partition of the topic listed; partitions
+    without a committed position start at the earliest offset (-2).
+    ``positions_rows`` are the few rows of a positions table, one per topic
+    partition.
     """
-    offsets = {str(r["partition"]): int(r["next_offset"]) for r in positions_rows if r["topic"] == topic}
-    return json.dumps({topic: offsets}) if offsets else "earliest"
+    offsets = {str(p): EARLIEST for p in partitions}
+    offsets.update({str(r["partition"]): int(r["next_offset"]) for r in positions_rows if r["topic"] == topic})
+    return json.dumps({topic: offsets})

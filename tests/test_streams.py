@@ -115,3 +115,20 @@ def test_micro_batch_top_lists(spark, odd_dir):
     assert {r.list for r in rows} == {"longest_phrases", "longest_words", "common_words"}
     assert all(1 <= r.rank <= 5 for r in rows)
     assert out.where(F.col("item").isNull()).count() == 0
+
+
+def test_starting_offsets_json():
+    import json
+
+    from quillcount.streaming.sources import starting_offsets_json
+
+    rows = [{"topic": "play-lines", "partition": 0, "next_offset": 888}, {"topic": "audit", "partition": 0, "next_offset": 5}]
+    spec = json.loads(starting_offsets_json(rows, "play-lines", [0, 1, 2]))
+    assert spec == {"play-lines": {"0": 888, "1": -2, "2": -2}}
+
+
+def test_single_file_glob():
+    from quillcount.streaming.sources import as_glob
+
+    assert as_glob("/data/t/topic_records.parquet") == "/data/t/topic_records.parque[t]"
+    assert as_glob("/data/t/*.parquet") == "/data/t/*.parquet"
