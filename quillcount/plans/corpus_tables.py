@@ -223,6 +223,39 @@ def top_common_words_per_collection(spark: SparkSession, tables_dir: str, k: int
     return ranked.select("collection", "rank", "word", "count")
 
 
+def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection folder: listed files, kept lines, tokens and vocabulary size.
+
+    One pass over the phrases: each phrase and its tokens are exploded once,
+    counted per ``(collection, kind, word)`` and folded per collection.
+    """
+    phrases = corpus_phrases(spark, tables_dir, keys=["file_path"]).select(collection_of().alias("collection"), "phrase")
+    exploded = phrases.select(
+        "collection", F.posexplode(F.concat(F.array(F.col("phrase")), tokens(F.col("phrase")))).alias("pos", "item")
+    )
+    is_line = F.col("pos") == 0
+    per_key = exploded.select(
+        "collection", is_line.alias("is_line"), F.when(~is_line, F.lower(F.col("item"))).alias("word")
+    ).groupBy("collection", "is_line", "word").agg(F.count(F.lit(1)).alias("n"))
+    per_collection = per_key.groupBy("collection").agg(
+        F.sum(F.when(F.col("is_line"), F.col("n"))).alias("processed_lines"),
+        F.sum(F.when(~F.col("is_line"), F.col("n"))).alias("word_count"),
+        F.count(F.when(~F.col("is_line"), 1)).alias("distinct_words"),
+    )
+    listed = (
+        read_table(spark, tables_dir, "corpus_files")
+        .where(~is_hidden_path(F.col("file_path")))
+        .groupBy(collection_of().alias("collection"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("files"))
+    )
+    joined = listed.join(per_collection, "collection", "left")
+    return joined.select(
+        "collection",
+        "files",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("processed_lines", "word_count", "distinct_words")],
+    )
+
+
 def longest_phrase_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's longest phrase, ties broken by the smaller phrase.
 
@@ -488,3 +521,22 @@ SELECT phrase, len(list_filter(toks, lambda t: t = ''))::INTEGER AS empty_tokens
 FROM (SELECT DISTINCT phrase, toks FROM phrase_tokens)
 WHERE len(list_filter(toks, lambda t: t = '')) > 0
 """
+
+COLLECTION_STATS_SQL = CORPUS_CTES_SQL + """
+, listed AS (
+  SELECT regexp_extract(file_path, '(?:^|/)corpus/([^/]*)/', 1) AS collection, count(*) AS files
+  FROM corpus_files WHERE NOT regexp_matches(file_path, '(^|/)[_.][^/]*$') GROUP BY 1
+),
+lines AS (
+  SELECT regexp_extract(file_path, '(?:^|/)corpus/([^/]*)/', 1) AS collection,
+         count(*) AS processed_lines, sum(len(toks)) AS word_count
+  FROM phrase_tokens GROUP BY 1
+),
+vocab AS (
+  SELECT regexp_extract(file_path, '(?:^|/)corpus/([^/]*)/', 1) AS collection, count(DISTINCT word) AS distinct_words
+  FROM words GROUP BY 1
+)
+SELECT l.collection, l.files::BIGINT AS files, coalesce(n.processed_lines, 0)::BIGINT AS processed_lines,
+       coalesce(n.word_count, 0)::BIGINT AS word_count, coalesce(v.distinct_words, 0)::BIGINT AS distinct_words
+FROM listed l LEFT JOIN lines n USING (collection) LEFT JOIN vocab v USING (collection)
+"""

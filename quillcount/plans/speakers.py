@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcount.operators import corpus as ops
+from quillcount.operators.ranking import top_k_per_group
 from quillcount.operators.speeches import speaker_lines
 from quillcount.plans.corpus_tables import corpus_lines, duckdb_lower, duckdb_tokens
 
@@ -25,6 +26,17 @@ def speaker_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_counts(ops.words(spoken, keys=["speaker"]), keys=["speaker"])
 
 
+def speaker_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each speaker's five commonest words, ties by ascending word.
+
+    The per-group limit runs inside each task before the shuffle by speaker,
+    so a speaker with a large share of all lines is not gathered whole.
+    """
+    counts = speaker_word_counts(spark, tables_dir)
+    ranked = top_k_per_group(counts, ["speaker"], [F.desc("count"), F.asc("word")], k)
+    return ranked.select("speaker", "rank", "word", "count")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _SPEAKER_CTES_SQL = f"""
@@ -69,3 +81,16 @@ SELECT speaker, word, count(*)::BIGINT AS count FROM (
   )
 ) GROUP BY speaker, word
 """
+
+SPEAKER_TOP_WORDS_SQL = _SPEAKER_CTES_SQL + f"""
+, counts AS (
+  SELECT speaker, word, count(*)::BIGINT AS count FROM (
+    SELECT speaker, {duckdb_lower('token')} AS word FROM (
+      SELECT speaker, unnest({duckdb_tokens('phrase')}) AS token FROM attributed
+    )
+  ) GROUP BY speaker, word
+)
+SELECT speaker, rank::INTEGER AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY speaker ORDER BY count DESC, encode(word)) AS rank FROM counts
+) WHERE rank <= 5
+"""

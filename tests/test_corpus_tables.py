@@ -35,6 +35,7 @@ CASES = [
     ("word_dictionary", q.word_dictionary, q.WORD_DICTIONARY_SQL),
     ("markup_line_inventory", q.markup_line_inventory, q.MARKUP_LINE_INVENTORY_SQL),
     ("empty_token_phrases", q.empty_token_phrases, q.EMPTY_TOKEN_PHRASES_SQL),
+    ("collection_stats", q.collection_stats, q.COLLECTION_STATS_SQL),
 ]
 
 

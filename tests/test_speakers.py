@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, duck_connect
 CASES = [
     ("speaker_line_counts", sp.speaker_line_counts, sp.SPEAKER_LINE_COUNTS_SQL),
     ("speaker_word_counts", sp.speaker_word_counts, sp.SPEAKER_WORD_COUNTS_SQL),
+    ("speaker_top_words", sp.speaker_top_words, sp.SPEAKER_TOP_WORDS_SQL),
 ]
 
 
