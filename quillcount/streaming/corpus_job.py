@@ -1,13 +1,16 @@
 """The streaming corpus job: keep the three keyed tables current from a record stream.
 
 One stateful aggregation carries the whole job. Each kept line yields a
-``('phrase', phrase)`` row and each token a ``('word', word)`` row, and
-``('stat', ...)`` rows count records, kept lines and tokens. ``groupBy(kind, key).count()`` in update
+``('phrase', phrase)`` row and each token a ``('word', word)`` row,
+``('stat', ...)`` rows count records, kept lines and tokens, and
+``('position', partition)`` rows track the greatest offset processed. ``groupBy(kind, key).count()`` in update
 mode then emits, per micro-batch, the *absolute* running totals of every key
 the batch touched: new phrases, changed word counts and the three run
 totals. ``foreachBatch`` upserts those rows into the tables, so replaying a
 micro-batch after a failure writes the same totals again and changes
-nothing. Offsets and aggregation state live in the checkpoint.
+nothing. Offsets and aggregation state live in the checkpoint, and the
+positions reached are written beside the tables in the same micro-batch, so
+a new run (a new checkpoint) can resume the tables exactly where they stand.
 
 A job can continue tables left by an earlier run: the stored word counts are
 frozen beside the checkpoint when the job first starts, and every write
@@ -22,9 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quillcount.functions.text import is_kept_line, to_word, tokens, trim_phrase, utf16_length
+from quillcount.functions.text import decode_utf8, is_kept_line, to_word, tokens, trim_phrase, utf16_length
 from quillcount.sources.store import (
     PHRASE_SIZE_SCHEMA,
     WORD_COUNT_SCHEMA,
@@ -34,7 +37,7 @@ from quillcount.sources.store import (
     upsert_table,
     write_table,
 )
-from quillcount.streaming.sources import distinct_records, record_lines, subscribed
+from quillcount.streaming.sources import distinct_records, subscribed
 
 PHRASE_SIZE = "phrase_size"
 WORD_SIZE = "word_size"
@@ -42,6 +45,10 @@ WORD_COUNT = "word_count"
 STATS = "stats"
 
 STATS_SCHEMA = StructType([StructField("stat", StringType()), StructField("value", LongType())])
+POSITIONS = "positions"
+POSITIONS_SCHEMA = StructType(
+    [StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("next_offset", LongType())]
+)
 
 
 @dataclass
@@ -63,69 +70,95 @@ def table_path(store_dir: str, name: str) -> str:
     return f"{store_dir.rstrip('/')}/{name}"
 
 
-def _item(kind: str, key) -> F.Column:
-    return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+def _item(kind: str, key, offset=None) -> F.Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        key.alias("key"),
+        (offset if offset is not None else F.lit(None).cast("bigint")).alias("offset"),
+    )
 
 
-def keyed_totals(lines: DataFrame) -> DataFrame:
-    """Running ``(kind, key, count)`` over a stream of record lines.
+def keyed_totals(records: DataFrame) -> DataFrame:
+    """Running ``(kind, key, count, max_offset)`` over a stream of distinct records.
 
     Kinds: ``phrase`` (lines per distinct phrase), ``word`` (occurrences per
-    word) and ``stat`` (``records``, ``processed_lines``, ``word_count``).
-    Each line is tokenized once and turned into all its rows by one explode.
+    word), ``stat`` (``records``, ``processed_lines``, ``word_count``) and
+    ``position`` (per topic partition, the greatest offset processed, null
+    values included). Each record is decoded and tokenized once and turned
+    into all its rows by one explode.
     """
-    kept = is_kept_line(F.col("line"))
-    phrase = trim_phrase(F.col("line"))
-    item = _item
-    none = F.array().cast("array<struct<kind:string,key:string>>")
+    line = decode_utf8(F.col("value"))
+    has_line = F.col("value").isNotNull()
+    kept = has_line & is_kept_line(line)
+    phrase = trim_phrase(line)
+    none = F.array().cast("array<struct<kind:string,key:string,offset:bigint>>")
     per_token = F.transform(
-        tokens(phrase), lambda t: F.array(item("word", to_word(t)), item("stat", F.lit("word_count")))
+        tokens(phrase), lambda t: F.array(_item("word", to_word(t)), _item("stat", F.lit("word_count")))
     )
     rows = F.concat(
-        F.array(item("stat", F.lit("records"))),
-        F.when(kept, F.array(item("phrase", phrase), item("stat", F.lit("processed_lines")))).otherwise(none),
+        F.array(_item("position", F.col("partition").cast("string"), F.col("offset"))),
+        F.when(has_line, F.array(_item("stat", F.lit("records")))).otherwise(none),
+        F.when(kept, F.array(_item("phrase", phrase), _item("stat", F.lit("processed_lines")))).otherwise(none),
         F.when(kept, F.flatten(per_token)).otherwise(none),
     )
     return (
-        lines.select(F.explode(rows).alias("item"))
-        .select("item.kind", "item.key")
+        records.select(F.explode(rows).alias("item"))
+        .select("item.kind", "item.key", "item.offset")
         .groupBy("kind", "key")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"), F.max("offset").alias("max_offset"))
     )
 
 
-def _write_batch(spark: SparkSession, store_dir: str, seed_counts_path: str | None):
+def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_path: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            phrases = batch.where(F.col("kind") == "phrase").select(
-                F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
-            )
-            words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
-            if seed_counts_path is not None:
-                seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).select(
-                    "word", F.col("count").alias("seed")
+            kinds = {r.kind for r in batch.select("kind").distinct().collect()}
+            if "phrase" in kinds:
+                phrases = batch.where(F.col("kind") == "phrase").select(
+                    F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
+                )
+                upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA)
+            if "word" in kinds:
+                words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
+                if seed_counts_path is not None:
+                    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).select(
+                        "word", F.col("count").alias("seed")
+                    )
+                    words = words.join(seed, "word", "left").select(
+                        "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
+                    )
+                upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA)
+                upsert_table(
+                    spark,
+                    table_path(store_dir, WORD_SIZE),
+                    words.select("word", utf16_length(F.col("word")).alias("size")),
+                    "word",
+                    WORD_SIZE_SCHEMA,
                 )
-                words = words.join(seed, "word", "left").select(
-                    "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
+            if "stat" in kinds:
+                stats = batch.where(F.col("kind") == "stat").select(
+                    F.col("key").alias("stat"), F.col("count").alias("value")
                 )
-            upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA)
-            upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA)
-            upsert_table(
-                spark,
-                table_path(store_dir, WORD_SIZE),
-                words.select("word", utf16_length(F.col("word")).alias("size")),
-                "word",
-                WORD_SIZE_SCHEMA,
-            )
-            stats = batch.where(F.col("kind") == "stat").select(F.col("key").alias("stat"), F.col("count").alias("value"))
-            upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA)
+                upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA)
+            if "position" in kinds:
+                positions = batch.where(F.col("kind") == "position").select(
+                    F.lit(topic).alias("topic"),
+                    F.col("key").cast("int").alias("partition"),
+                    (F.col("max_offset") + 1).alias("next_offset"),
+                )
+                upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
         finally:
             batch.unpersist()
 
     return write
 
 
+def stored_positions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(topic, partition, next_offset)`` committed with the tables: where a new run resumes."""
+    return scan_table(spark, table_path(store_dir, POSITIONS), POSITIONS_SCHEMA)
+
+
 def run_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row of totals: records, kept lines and tokens seen so far."""
     stats = scan_table(spark, table_path(store_dir, STATS), STATS_SCHEMA)
@@ -186,11 +219,10 @@ def start_corpus_stream(
     if stored_tables:
         seed_tables(spark, store_dir, stored_tables)
     seed_path = freeze_seed(spark, checkpoint_dir, stored_tables.get(WORD_COUNT))
-    lines = record_lines(distinct_records(subscribed(records, topic)))
-    totals = keyed_totals(lines)
+    totals = keyed_totals(distinct_records(subscribed(records, topic)))
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(spark, store_dir, seed_path))
+        .foreachBatch(_write_batch(spark, store_dir, topic, seed_path))
         .option("checkpointLocation", table_path(checkpoint_dir, "_checkpoint"))
         .queryName(f"corpus-stream-{abs(hash(store_dir)) % 10**8}")
     )
@@ -212,4 +244,5 @@ __all__ = [
     "read_tables",
     "run_stats",
     "start_corpus_stream",
+    "stored_positions",
 ]

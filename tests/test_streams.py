@@ -132,3 +132,23 @@ def test_single_file_glob():
 
     assert as_glob("/data/t/topic_records.parquet") == "/data/t/topic_records.parque[t]"
     assert as_glob("/data/t/*.parquet") == "/data/t/*.parquet"
+
+
+def test_new_run_resumes_from_positions_written_with_the_tables(spark):
+    from quillcount.streaming.sources import from_positions
+
+    work = new_work_dir(spark, "stream-positions")
+    src = f"{work}/src"
+    # Made-up topic records for the test, over two partitions, with a tombstone.
+    _write_batches(spark, src, [[("play-lines", 0, 10, "a b"), ("play-lines", 1, 5, "b c")], [("play-lines", 0, 11, None)]])
+    records = record_file_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    job.start_corpus_stream(spark, records, "play-lines", f"{work}/t1", f"{work}/ck1", available_now=True).await_termination()
+    positions = {(r.topic, r.partition): r.next_offset for r in job.stored_positions(spark, f"{work}/t1").collect()}
+    assert positions == {("play-lines", 0): 12, ("play-lines", 1): 6}
+    _write_batches(spark, src, [[("play-lines", 1, 6, "c d")]], first=2)
+    resumed = from_positions(record_file_stream(spark, f"{src}/*"), job.stored_positions(spark, f"{work}/t1"))
+    stored = job.read_tables(spark, f"{work}/t1")
+    job.start_corpus_stream(
+        spark, resumed, "play-lines", f"{work}/t2", f"{work}/ck2", available_now=True, stored_tables=stored
+    ).await_termination()
+    assert _counts(spark, f"{work}/t2") == {"a": 1, "b": 2, "c": 2, "d": 1}
