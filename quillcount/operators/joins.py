@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only after counting it.
+
+    Beyond ``max_rows`` the side is returned unmarked and Spark plans a
+    shuffled join (adaptive execution may still broadcast it if its
+    measured size is small).
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
