@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def build_session(master: str | None = None, app_name: str = "quillcount", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume.
@@ -47,3 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def run_concurrently(jobs: list[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions from threads so their stages share the cluster.
+
+    Each callable runs one or more actions; results come back in order and
+    the first failure is raised.
+    """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]

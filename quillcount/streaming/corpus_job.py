@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quillcount.functions.text import decode_utf8, is_kept_line, to_word, tokens, trim_phrase, utf16_length
+from quillcount.session import run_concurrently
 from quillcount.sources.store import (
     PHRASE_SIZE_SCHEMA,
     WORD_COUNT_SCHEMA,
@@ -114,11 +115,12 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
         batch = batch.persist()
         try:
             kinds = {r.kind for r in batch.select("kind").distinct().collect()}
+            writes = []
             if "phrase" in kinds:
                 phrases = batch.where(F.col("kind") == "phrase").select(
                     F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
                 )
-                upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA)
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA))
             if "word" in kinds:
                 words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
                 if seed_counts_path is not None:
@@ -128,26 +130,25 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                     words = words.join(seed, "word", "left").select(
                         "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
                     )
-                upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA)
-                upsert_table(
-                    spark,
-                    table_path(store_dir, WORD_SIZE),
-                    words.select("word", utf16_length(F.col("word")).alias("size")),
-                    "word",
-                    WORD_SIZE_SCHEMA,
-                )
+                sizes = words.select("word", utf16_length(F.col("word")).alias("size"))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA))
             if "stat" in kinds:
                 stats = batch.where(F.col("kind") == "stat").select(
                     F.col("key").alias("stat"), F.col("count").alias("value")
                 )
-                upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA)
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA))
             if "position" in kinds:
                 positions = batch.where(F.col("kind") == "position").select(
                     F.lit(topic).alias("topic"),
                     F.col("key").cast("int").alias("partition"),
                     (F.col("max_offset") + 1).alias("next_offset"),
                 )
-                upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
+                writes.append(
+                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
+                )
+            # Each table has its own folder, so the writes run side by side.
+            run_concurrently(writes)
         finally:
             batch.unpersist()
 
