@@ -171,6 +171,21 @@ def run_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state_if_unset(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The job's state (every distinct phrase, word and record key) grows with
+    the input; RocksDB keeps it on local disk instead of the executor heap.
+    A checkpoint remembers its provider, so this only affects new queries.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def freeze_seed(spark: SparkSession, checkpoint_dir: str, stored_counts: DataFrame | None) -> str | None:
     """Copy the starting word counts beside the checkpoint, once.
 
@@ -216,6 +231,7 @@ def start_corpus_stream(
         raise ValueError("topic must not be empty")
     if trigger_interval_ms is None and not available_now:
         raise ValueError("a trigger interval is required")
+    use_rocksdb_state_if_unset(spark)
     stored_tables = stored_tables or {}
     if stored_tables:
         seed_tables(spark, store_dir, stored_tables)

@@ -152,3 +152,28 @@ def test_new_run_resumes_from_positions_written_with_the_tables(spark):
         spark, resumed, "play-lines", f"{work}/t2", f"{work}/ck2", available_now=True, stored_tables=stored
     ).await_termination()
     assert _counts(spark, f"{work}/t2") == {"a": 1, "b": 2, "c": 2, "d": 1}
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark):
+    work = new_work_dir(spark, "stream-replay")
+    # Made-up keyed totals of one micro-batch for the test.
+    batch = spark.createDataFrame(
+        [("word", "to", 3, None), ("word", "be", 1, None), ("phrase", "To be", 1, None), ("stat", "records", 2, None),
+         ("position", "0", 2, 41)],
+        "kind string, key string, count bigint, max_offset bigint",
+    )
+    write = job._write_batch(spark, f"{work}/tables", "play-lines", None)
+    write(batch, 7)
+    first = {name: sorted(df.collect()) for name, df in job.read_tables(spark, f"{work}/tables").items()}
+    write(batch, 7)
+    again = {name: sorted(df.collect()) for name, df in job.read_tables(spark, f"{work}/tables").items()}
+    assert first == again
+    assert {r.word: r["count"] for r in first[job.WORD_COUNT]} == {"to": 3, "be": 1}
+    assert [(r.partition, r.next_offset) for r in job.stored_positions(spark, f"{work}/tables").collect()] == [(0, 42)]
+
+
+def test_state_provider_defaults_to_rocksdb(spark):
+    from quillcount.streaming.corpus_job import ROCKSDB_PROVIDER, STATE_PROVIDER_CONF, use_rocksdb_state_if_unset
+
+    use_rocksdb_state_if_unset(spark)
+    assert spark.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_PROVIDER
