@@ -34,6 +34,7 @@ from quillcount.streaming.sources import (
 )
 
 PLAY_LINES = "play-lines"
+BATCH_LISTS_SCHEMA = StructType.fromDDL("batch_id bigint, list string, rank int, item string, value bigint")
 LATE_AFTER_SECONDS = 3600
 
 
@@ -206,18 +207,16 @@ def stream_daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each micro-batch's own three top-5 lists, as the streaming job reports per batch.
 
-    Every micro-batch writes its lists under its batch id, so a replayed
-    batch overwrites its own report.
+    Every micro-batch upserts its lists keyed by batch id, list and rank, so
+    a replayed batch replaces its own report and leaves the others.
     """
     work = new_work_dir(spark, "batch-top-lists")
     lines = decode_record_lines(distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES)))
 
     def report(batch: DataFrame, batch_id: int) -> None:
         phrases = ops.trim_lines(batch.select("line"), keys=[])
-        lists = top_lists_from_items(ops.keyed_items(phrases), k)
-        lists.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{work}/lists/batch={batch_id}"
-        )
+        lists = top_lists_from_items(ops.keyed_items(phrases), k).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        upsert_table(spark, f"{work}/lists", lists, ["batch_id", "list", "rank"], BATCH_LISTS_SCHEMA)
 
     query = (
         lines.writeStream.foreachBatch(report)
@@ -226,9 +225,7 @@ def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int =
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("list string, rank int, item string, value bigint, batch_id bigint").parquet(
-        f"{work}/lists/batch=*"
-    ).select("batch_id", "list", "rank", "item", "value")
+    return scan_table(spark, f"{work}/lists", BATCH_LISTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
