@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from quillcount.operators import corpus as ops
 from quillcount.operators.joins import broadcast_if_small
@@ -34,7 +34,18 @@ from quillcount.streaming.sources import (
 )
 
 PLAY_LINES = "play-lines"
-BATCH_LISTS_SCHEMA = StructType.fromDDL("batch_id bigint, list string, rank int, item string, value bigint")
+BATCH_LISTS_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("list", StringType()),
+        StructField("rank", IntegerType()),
+        StructField("item", StringType()),
+        StructField("value", LongType()),
+    ]
+)
+DAILY_WORD_COUNT_SCHEMA = StructType(
+    [StructField("day", DateType()), StructField("word", StringType()), StructField("count", LongType())]
+)
 LATE_AFTER_SECONDS = 3600
 
 
@@ -185,7 +196,7 @@ def daily_word_counts(lines: DataFrame) -> DataFrame:
 
 def stream_daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per UTC day of record time over the subscribed topic."""
-    schema = StructType.fromDDL("day date, word string, count bigint")
+    schema = DAILY_WORD_COUNT_SCHEMA
     work = new_work_dir(spark, "daily-words")
     lines = decode_record_lines(distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES)))
 
