@@ -12,6 +12,10 @@ maximum is associative, so it is computed in three bounded steps instead:
    (one row per ``width * width`` order values).
 
 A row's result is the greatest of the three.
+
+Windows stay small as long as the order values are dense (line numbers,
+Kafka offsets); very sparse values would put few rows in each bucket and
+many super-buckets in the last step.
 """
 
 from __future__ import annotations
