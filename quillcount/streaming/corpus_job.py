@@ -1,16 +1,17 @@
 """The streaming corpus job: keep the three keyed tables current from a record stream.
 
 One stateful aggregation carries the whole job. Each kept line yields a
-``('phrase', phrase)`` row and each token a ``('word', word)`` row,
+``('phrase', phrase)`` row and each token a ``('word', word)`` row;
 ``('stat', ...)`` rows count records, kept lines and tokens, and
-``('position', partition)`` rows track the greatest offset processed. ``groupBy(kind, key).count()`` in update
-mode then emits, per micro-batch, the *absolute* running totals of every key
-the batch touched: new phrases, changed word counts and the three run
-totals. ``foreachBatch`` upserts those rows into the tables, so replaying a
+``('position', partition)`` rows track the greatest offset processed.
+``groupBy(kind, key)`` in update mode then emits, per micro-batch, the
+*absolute* running totals of every key the batch touched: new phrases,
+changed word counts, the run totals and the positions reached.
+``foreachBatch`` upserts those rows into the tables, so replaying a
 micro-batch after a failure writes the same totals again and changes
 nothing. Offsets and aggregation state live in the checkpoint, and the
-positions reached are written beside the tables in the same micro-batch, so
-a new run (a new checkpoint) can resume the tables exactly where they stand.
+positions are written beside the tables in the same micro-batch, so a new
+run (a new checkpoint) can resume the tables exactly where they stand.
 
 A job can continue tables left by an earlier run: the stored word counts are
 frozen beside the checkpoint when the job first starts, and every write
