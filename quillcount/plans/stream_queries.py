@@ -215,28 +215,32 @@ def stream_daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, f"{work}/table", schema)
 
 
-def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Each micro-batch's own three top-5 lists, as the streaming job reports per batch.
+def micro_batch_top_lists(spark: SparkSession, records: DataFrame, work_dir: str, k: int = 5) -> DataFrame:
+    """Run a stream of records and return each micro-batch's own three top-k lists.
 
     Every micro-batch upserts its lists keyed by batch id, list and rank, so
     a replayed batch replaces its own report and leaves the others.
     """
-    work = new_work_dir(spark, "batch-top-lists")
-    lines = decode_record_lines(distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES)))
+    lines = decode_record_lines(distinct_records(subscribed(records, PLAY_LINES)))
 
     def report(batch: DataFrame, batch_id: int) -> None:
         phrases = ops.trim_lines(batch.select("line"), keys=[])
         lists = top_lists_from_items(ops.keyed_items(phrases), k).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert_table(spark, f"{work}/lists", lists, ["batch_id", "list", "rank"], BATCH_LISTS_SCHEMA)
+        upsert_table(spark, f"{work_dir}/lists", lists, ["batch_id", "list", "rank"], BATCH_LISTS_SCHEMA)
 
     query = (
         lines.writeStream.foreachBatch(report)
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return scan_table(spark, f"{work}/lists", BATCH_LISTS_SCHEMA)
+    return scan_table(spark, f"{work_dir}/lists", BATCH_LISTS_SCHEMA)
+
+
+def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top-5 longest phrases, longest words and commonest words of each micro-batch alone."""
+    return micro_batch_top_lists(spark, topic_stream(spark, tables_dir), new_work_dir(spark, "batch-top-lists"), k)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -110,11 +110,33 @@ def test_stream_equals_batch_on_same_lines(spark, odd_dir):
 
 
 def test_micro_batch_top_lists(spark, odd_dir):
+    from quillcount.operators.corpus import keyed_items, trim_lines
+    from quillcount.plans.corpus_tables import top_lists_from_items
+
     out = sq.stream_micro_batch_top_lists(spark, odd_dir)
-    rows = out.collect()
-    assert {r.list for r in rows} == {"longest_phrases", "longest_words", "common_words"}
-    assert all(1 <= r.rank <= 5 for r in rows)
-    assert out.where(F.col("item").isNull()).count() == 0
+    whole = top_lists_from_items(keyed_items(trim_lines(sq.record_lines(spark, odd_dir).select("line"), keys=[])), 5)
+    assert sorted(out.drop("batch_id").collect()) == sorted(whole.collect())
+
+
+def test_each_micro_batch_reports_its_own_lists(spark):
+    from quillcount.operators.corpus import keyed_items, trim_lines
+    from quillcount.plans.corpus_tables import top_lists_from_items
+
+    work = new_work_dir(spark, "stream-batch-lists")
+    # Made-up topic records for the test: two files, one micro-batch each.
+    batches = [
+        [("play-lines", 0, 1, "Now, fair Hippolyta"), ("play-lines", 0, 2, "our nuptial hour")],
+        [("play-lines", 0, 3, "Draws on apace; four happy days"), ("play-lines", 0, 4, "bring in another moon")],
+    ]
+    _write_batches(spark, f"{work}/src", batches)
+    records = record_file_stream(spark, f"{work}/src/*", max_files_per_trigger=1)
+    got = sq.micro_batch_top_lists(spark, records, f"{work}/out").collect()
+    assert sorted({r.batch_id for r in got}) == [0, 1]
+    for batch_id, rows in enumerate(batches):
+        lines = spark.createDataFrame([(v,) for *_, v in rows], "line string")
+        want = top_lists_from_items(keyed_items(trim_lines(lines, keys=[])), 5).collect()
+        mine = [(r.list, r.rank, r.item, r.value) for r in got if r.batch_id == batch_id]
+        assert sorted(mine) == sorted(tuple(r) for r in want)
 
 
 def test_starting_offsets_json():
