@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quillcount.plans import batch_job as bj
 from quillcount.plans import stream_queries as sq
