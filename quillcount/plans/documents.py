@@ -65,10 +65,8 @@ def pages_markup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversations_word_counts_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per speaker role; a null role is its own group."""
-    turns = read_table(spark, tables_dir, "conversations").select(
-        F.monotonically_increasing_id().alias("turn_id"), "role", "text"
-    )
-    phrases = ops.trim_lines(document_lines(turns, "turn_id", "text", extra=["role"]), keys=["role"])
+    turns = read_table(spark, tables_dir, "conversations").select("role", "text")
+    phrases = ops.trim_lines(document_lines(turns, "role", "text"), keys=["role"])
     return ops.word_counts(ops.words(phrases, keys=["role"]), keys=["role"])
 
 
