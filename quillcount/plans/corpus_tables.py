@@ -35,16 +35,25 @@ DEFAULT_TOP_SIZE = 5
 # ---------------------------------------------------------------- building blocks
 
 
-def corpus_lines(spark: SparkSession, tables_dir: str, kept_only: bool = False) -> DataFrame:
-    return clean_corpus_lines(read_table(spark, tables_dir, "corpus_lines"), kept_only=kept_only)
+def corpus_lines(spark: SparkSession, tables_dir: str, kept_only: bool = False, dedup: bool = True) -> DataFrame:
+    return clean_corpus_lines(read_table(spark, tables_dir, "corpus_lines"), kept_only=kept_only, dedup=dedup)
 
 
-def corpus_phrases(spark: SparkSession, tables_dir: str, keys: list[str] | None = None) -> DataFrame:
-    """Phrases of kept corpus lines, with the requested key columns."""
-    lines = corpus_lines(spark, tables_dir, kept_only=True)
+def corpus_phrases(spark: SparkSession, tables_dir: str, keys: list[str] | None = None, dedup: bool = True) -> DataFrame:
+    """Phrases of kept corpus lines, with the requested key columns.
+
+    ``dedup=False`` keeps repeated lines; only set-valued questions (which
+    phrases, which words, a maximum) may use it.
+    """
+    lines = corpus_lines(spark, tables_dir, kept_only=True, dedup=dedup)
     return ops.trim_lines(lines, keys=list(keys or []))
 
 
+def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct corpus words; repeated lines add nothing, so they are not removed first."""
+    return ops.words(corpus_phrases(spark, tables_dir, dedup=False)).select("word").distinct()
+
+
 def corpus_word_counts(spark: SparkSession, tables_dir: str, keep_empty: bool = True) -> DataFrame:
     return ops.word_counts(ops.words(corpus_phrases(spark, tables_dir), keep_empty=keep_empty))
 
@@ -104,11 +113,13 @@ def normalize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phrase_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.phrase_sizes(corpus_phrases(spark, tables_dir))
+    """Distinct phrases with their sizes; the distinct absorbs repeated lines."""
+    return ops.phrase_sizes(corpus_phrases(spark, tables_dir, dedup=False))
 
 
 def word_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.word_sizes(corpus_word_counts(spark, tables_dir))
+    """Distinct words with their sizes; the distinct absorbs repeated lines."""
+    return ops.word_sizes(corpus_vocabulary(spark, tables_dir))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +273,7 @@ def longest_phrase_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``min(struct(-size, phrase))`` is an ordinary aggregate, so each task
     sends one candidate per file to the shuffle.
     """
-    phrases = corpus_phrases(spark, tables_dir, keys=["file_path"])
+    phrases = corpus_phrases(spark, tables_dir, keys=["file_path"], dedup=False)
     best = phrases.groupBy("file_path").agg(
         F.min(F.struct((-utf16_length(F.col("phrase"))).alias("neg_size"), F.col("phrase"))).alias("best")
     )
@@ -322,7 +333,7 @@ def empty_token_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Phrases are deduplicated before splitting.
     """
-    distinct = corpus_phrases(spark, tables_dir).select("phrase").distinct()
+    distinct = corpus_phrases(spark, tables_dir, dedup=False).select("phrase").distinct()
     n_empty = F.size(F.filter(tokens(F.col("phrase")), lambda t: t == "")).cast("int")
     return distinct.select("phrase", n_empty.alias("empty_tokens")).where(F.col("empty_tokens") > 0)
 

@@ -14,8 +14,11 @@ PHRASE_LENGTH_PROBABILITIES = [0.5, 0.9, 0.99, 0.999]
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vocabulary size (empty word included) from a HyperLogLog++ sketch, ~1% error."""
-    return approx_distinct(ops.words(corpus_phrases(spark, tables_dir)), "word")
+    """Vocabulary size (empty word included) from a HyperLogLog++ sketch, ~1% error.
+
+    The sketch ignores repeats, so repeated lines need not be removed first.
+    """
+    return approx_distinct(ops.words(corpus_phrases(spark, tables_dir, dedup=False)), "word")
 
 
 def approx_top_common_words(spark: SparkSession, tables_dir: str) -> DataFrame:

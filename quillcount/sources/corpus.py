@@ -47,7 +47,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def clean_corpus_lines(raw: DataFrame, kept_only: bool = False) -> DataFrame:
+def clean_corpus_lines(raw: DataFrame, kept_only: bool = False, dedup: bool = True) -> DataFrame:
     """One row per line of a non-hidden file, as ``(file_path, line_no, line)``.
 
     Hidden files (base name starting with ``_`` or ``.``) are skipped, as file
@@ -59,13 +59,17 @@ def clean_corpus_lines(raw: DataFrame, kept_only: bool = False) -> DataFrame:
     shuffle would save almost nothing). Hashing on the line number spreads a
     file holding a large share of all lines over every reducer. With
     ``kept_only`` the line filter runs before the shuffle so dropped lines
-    are never moved.
+    are never moved. Queries that only ask which phrases or words occur (not
+    how often) pass ``dedup=False``: their own distinct or max absorbs the
+    repeats, and the full-text shuffle is skipped.
     """
     df = raw.where(~is_hidden_path(F.col("file_path"))).select(
         "file_path", "line_no", strip_bom_and_cr(F.col("line")).alias("line")
     )
     if kept_only:
         df = df.where(is_kept_line(F.col("line")))
+    if not dedup:
+        return df
     return df.repartition("file_path", "line_no").distinct()
 
 
