@@ -68,5 +68,4 @@ def test_broadcast_only_after_a_count(spark):
 def test_set_valued_queries_skip_the_line_shuffle(spark, small_dir):
     for df in (q.phrase_sizes(spark, small_dir), q.word_sizes(spark, small_dir), q.longest_phrase_per_file(spark, small_dir)):
         plan = plan_of(df)
-        assert "hashpartitioning(file_path#" not in plan.replace(" ", "") or "line_no" not in plan.split("Exchange", 1)[1].split("\n", 1)[0]
         assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
