@@ -35,8 +35,16 @@ def _batch(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     records = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
+    # The Kafka source delivers each offset once per checkpointed query, so no
+    # deduplication state is kept.
     job = start_corpus_stream(
-        spark, records, args.topic, args.store_dir, args.checkpoint_dir, trigger_interval_ms=args.batch_duration_ms
+        spark,
+        records,
+        args.topic,
+        args.store_dir,
+        args.checkpoint_dir,
+        trigger_interval_ms=args.batch_duration_ms,
+        deduplicate=False,
     )
     job.await_termination()
 

@@ -219,6 +219,7 @@ def start_corpus_stream(
     trigger_interval_ms: int | None = None,
     available_now: bool = False,
     stored_tables: dict[str, DataFrame] | None = None,
+    deduplicate: bool = True,
 ) -> StreamJob:
     """Start the job on a stream of records and return a stoppable handle.
 
@@ -227,6 +228,11 @@ def start_corpus_stream(
     (``available_now`` processes what is there and stops). ``stored_tables``
     continues tables of an earlier run: keys ``phrase_size``, ``word_size``
     and ``word_count``.
+
+    ``deduplicate`` drops repeated deliveries of a (topic, partition, offset)
+    and keeps every key in state. Replays of record dumps need it; the Kafka
+    source reads each offset once per checkpointed query, so a Kafka job can
+    turn it off and keep its state to the vocabulary and phrases.
     """
     if not topic:
         raise ValueError("topic must not be empty")
@@ -237,7 +243,8 @@ def start_corpus_stream(
     if stored_tables:
         seed_tables(spark, store_dir, stored_tables)
     seed_path = freeze_seed(spark, checkpoint_dir, stored_tables.get(WORD_COUNT))
-    totals = keyed_totals(distinct_records(subscribed(records, topic)))
+    selected = subscribed(records, topic)
+    totals = keyed_totals(distinct_records(selected) if deduplicate else selected)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(_write_batch(spark, store_dir, topic, seed_path))

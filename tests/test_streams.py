@@ -198,3 +198,17 @@ def test_state_provider_defaults_to_rocksdb(spark):
 
     use_rocksdb_state_if_unset(spark)
     assert spark.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_PROVIDER
+
+
+def test_without_deduplication_each_delivery_counts(spark):
+    work = new_work_dir(spark, "stream-nodedup")
+    # Made-up topic records for the test: the same offset delivered twice.
+    _write_batches(spark, f"{work}/src", [[("play-lines", 0, 1, "to be")], [("play-lines", 0, 1, "to be")]])
+    records = record_file_stream(spark, f"{work}/src/*", max_files_per_trigger=1)
+    job.start_corpus_stream(
+        spark, records, "play-lines", f"{work}/a", f"{work}/cka", available_now=True, deduplicate=False
+    ).await_termination()
+    assert _counts(spark, f"{work}/a") == {"to": 2, "be": 2}
+    records = record_file_stream(spark, f"{work}/src/*", max_files_per_trigger=1)
+    job.start_corpus_stream(spark, records, "play-lines", f"{work}/b", f"{work}/ckb", available_now=True).await_termination()
+    assert _counts(spark, f"{work}/b") == {"to": 1, "be": 1}
