@@ -113,8 +113,18 @@ def tokens(phrase: Column, keep_empty: bool = True, delimiters: Sequence[str] =
 
 
 def to_word(token: Column) -> Column:
-    """Words are lower-cased tokens; phrases keep their case."""
-    return F.lower(token)
+    """Words are lower-cased tokens; phrases keep their case.
+
+    Lower-casing must not depend on the JVM's default locale (a Turkish
+    locale would turn ``I`` into a dotless ``ı``). ASCII tokens take Spark's
+    ASCII fast path, which is locale-free. Other tokens are lower-cased
+    under the ``UNICODE`` collation (ICU root-locale full case mapping, so
+    a word-final capital sigma becomes ``ς``), then returned to binary
+    collation so grouping and ordering stay byte-wise.
+    """
+    ascii_only = F.octet_length(token) == F.char_length(token)
+    unicode_lower = F.collate(F.lower(F.collate(token, "UNICODE")), "UTF8_BINARY")
+    return F.when(ascii_only, F.lower(token)).otherwise(unicode_lower)
 
 
 def split_text_lines(text: Column) -> Column:

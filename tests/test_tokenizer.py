@@ -111,3 +111,24 @@ def test_awkward_lines(spark, line, phrase, size):
         assert not row.kept
     else:
         assert row.kept and row.phrase == phrase and row.size == size
+
+
+def test_lower_casing_ignores_the_jvm_locale():
+    import os
+    import subprocess
+    import sys
+
+    # A separate JVM whose default locale is Turkish, where Java's own
+    # lower-casing would turn ASCII I into a dotless i.
+    code = (
+        "from pyspark.sql import SparkSession, functions as F\n"
+        "from quillcount.functions.text import to_word\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')"
+        ".config('spark.driver.extraJavaOptions', '-Duser.language=tr -Duser.country=TR').getOrCreate()\n"
+        "df = s.createDataFrame([('TITLE',), ('TITLE Ω',), ('ΟΔΟΣ',)], 's string')\n"
+        "print([r.w for r in df.select(to_word(F.col('s')).alias('w')).collect()])\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, cwd=root)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().splitlines()[-1] == "['title', 'title ω', 'οδος']"
