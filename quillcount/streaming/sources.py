@@ -45,6 +45,26 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def kafka_options(
+    bootstrap_servers: str, topic: str, starting_offsets: str | dict = "latest", **options: str
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a subscription to ``topic``.
+
+    ``starting_offsets`` is ``latest``, ``earliest``, a JSON string, or a
+    mapping of partition to offset.
+    """
+    if not topic:
+        raise ValueError("topic must not be empty")
+    if isinstance(starting_offsets, dict):
+        starting_offsets = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        **{k: str(v) for k, v in options.items()},
+    }
+
+
 def kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -52,23 +72,8 @@ def kafka_stream(
     starting_offsets: str | dict = "latest",
     **options: str,
 ) -> DataFrame:
-    """Subscribe to ``topic``; ``starting_offsets`` may map partitions to offsets.
-
-    Needs the Spark Kafka connector on the classpath.
-    """
-    if not topic:
-        raise ValueError("topic must not be empty")
-    if isinstance(starting_offsets, dict):
-        starting_offsets = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    """Subscribe to ``topic`` with Spark's Kafka source (its jar must be on the classpath)."""
+    return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic, starting_offsets, **options)).load()
 
 
 def record_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -212,3 +212,18 @@ def test_without_deduplication_each_delivery_counts(spark):
     records = record_file_stream(spark, f"{work}/src/*", max_files_per_trigger=1)
     job.start_corpus_stream(spark, records, "play-lines", f"{work}/b", f"{work}/ckb", available_now=True).await_termination()
     assert _counts(spark, f"{work}/b") == {"to": 1, "be": 1}
+
+
+def test_kafka_options():
+    import json
+
+    from quillcount.streaming.sources import kafka_options
+
+    opts = kafka_options("broker:9092", "play-lines", {0: 888, 1: 5}, maxOffsetsPerTrigger=1000)
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["subscribe"] == "play-lines"
+    assert json.loads(opts["startingOffsets"]) == {"play-lines": {"0": 888, "1": 5}}
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert kafka_options("b", "t")["startingOffsets"] == "latest"
+    with pytest.raises(ValueError):
+        kafka_options("b", "")
