@@ -244,9 +244,31 @@ def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int =
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
-# Record values are decoded with ``utf8_replace(blob)``, a scalar function the
-# checking connection registers (UTF-8 decoding with U+FFFD replacement),
-# since DuckDB's own decode rejects invalid bytes.
+
+# UTF-8 byte sequences as hex pairs: the well-formed ones, then the maximal
+# prefixes of a well-formed sequence that are cut short (each of those, and
+# each other single byte, stands for one U+FFFD).
+_UTF8_WELL_FORMED_HEX = (
+    "[0-7][0-9A-F]|C[2-9A-F][89AB][0-9A-F]|D[0-9A-F][89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|E[1-9ABCEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
+_UTF8_CUT_SHORT_HEX = (
+    "E0[AB][0-9A-F]|E[1-9ABCEF][89AB][0-9A-F]|ED[89][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F]|F48[0-9A-F]"
+)
+
+
+def duckdb_utf8_repair(expr: str) -> str:
+    """DuckDB expression decoding a BLOB as UTF-8, each maximal invalid sequence as U+FFFD."""
+    pattern = f"{_UTF8_WELL_FORMED_HEX}|{_UTF8_CUT_SHORT_HEX}|[0-9A-F]{{2}}"
+    return (
+        f"decode(unhex(array_to_string(list_transform(regexp_extract_all(hex({expr}), '{pattern}'), "
+        f"lambda t: CASE WHEN regexp_full_match(t, '{_UTF8_WELL_FORMED_HEX}') THEN t ELSE 'EFBFBD' END), '')))"
+    )
+
 
 _RECORDS_SQL = """
 records AS (SELECT DISTINCT key, value, topic, partition, "offset", timestamp, timestampType FROM topic_records)
@@ -257,7 +279,7 @@ def _record_words_sql(where: str = "") -> str:
     return f"""
 WITH {_RECORDS_SQL},
 lines AS (
-  SELECT partition, "offset", timestamp, utf8_replace(value) AS line FROM records
+  SELECT partition, "offset", timestamp, {duckdb_utf8_repair('value')} AS line FROM records
   WHERE topic = 'play-lines' AND value IS NOT NULL {where}
 ),
 phrases AS (
@@ -324,8 +346,8 @@ STREAM_RESTART_FROM_OFFSETS_SQL = _seeded_sql(
                                  WHERE o.topic = records.topic AND o.partition = records.partition), -9223372036854775808)"""
 )
 
-RECORD_LINES_SQL = "WITH " + _RECORDS_SQL + """
-SELECT partition, "offset", utf8_replace(value) AS line FROM records WHERE topic = 'play-lines' AND value IS NOT NULL
+RECORD_LINES_SQL = "WITH " + _RECORDS_SQL + f"""
+SELECT partition, "offset", {duckdb_utf8_repair('value')} AS line FROM records WHERE topic = 'play-lines' AND value IS NOT NULL
 """
 
 STREAM_DAILY_WORD_COUNTS_SQL = _record_words_sql() + """

@@ -59,13 +59,6 @@ def duck_connect(tables_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.create_function(
-        "utf8_replace",
-        lambda b: None if b is None else bytes(b).decode("utf-8", "replace"),
-        ["BLOB"],
-        "VARCHAR",
-        null_handling="special",
-    )
     for name in os.listdir(tables_dir):
         if name.endswith(".parquet"):
             view = name[: -len(".parquet")]

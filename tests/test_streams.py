@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillcount.plans import batch_job as bj
 from quillcount.plans import stream_queries as sq
@@ -227,3 +228,26 @@ def test_kafka_options():
     assert kafka_options("b", "t")["startingOffsets"] == "latest"
     with pytest.raises(ValueError):
         kafka_options("b", "")
+
+
+def test_duckdb_utf8_repair_matches_spark(spark):
+    import random
+
+    import duckdb
+
+    from quillcount.functions.text import decode_utf8
+    from quillcount.plans.stream_queries import duckdb_utf8_repair
+
+    rng = random.Random(5)
+    # Made-up byte strings for the test, many of them deliberately invalid UTF-8.
+    alphabet = [0x41, 0x7F, 0x80, 0xBF, 0xC0, 0xC2, 0xDF, 0xE0, 0xE1, 0xED, 0xEE, 0xEF, 0xF0, 0xF1, 0xF4, 0xF5, 0xFF, 0x9F, 0xA0, 0x8F, 0x90]
+    samples = [bytes(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    samples += ["héllo wörld 😀".encode(), b"", bytes([0x61, 0xFF, 0x62])]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, b BLOB)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(samples)))
+    duck = dict(con.execute(f"SELECT i, {duckdb_utf8_repair('b')} FROM t").fetchall())
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(samples)], "i int, b binary")
+    ours = {r.i: r.s for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect()}
+    assert ours == duck
+    assert ours[len(samples) - 1] == "a\ufffdb"
