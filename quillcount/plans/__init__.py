@@ -1,0 +1 @@
+"""Ready-made queries, each a function of ``(spark, tables_dir)`` returning a DataFrame."""

@@ -1,0 +1 @@
+"""Where corpus data comes from and where results live: line tables, text folders, keyed stores."""
