@@ -86,3 +86,36 @@ def test_glob_to_regex(spark, glob, path, hit):
         F.regexp_like(F.col("p"), glob_to_regex(F.col("g"))).alias("hit")
     ).collect()[0]
     assert row.hit is hit
+
+
+def test_request_rules_in_order(spark):
+    from quillcount.operators.requests import validate_requests
+
+    # Made-up run requests for the test.
+    rows = [
+        (1, " Batch ", "corpus/*", None, None, None, None),
+        (2, "batch", "", 5, "NONE", None, None),
+        (3, "batch", "   ", -1, "memory_only", None, None),
+        (4, "batch", None, 3, "FAST", None, None),
+        (5, "Stream", None, None, None, "play-lines", 1000),
+        (6, "stream", None, None, None, "", None),
+        (7, "stream", None, None, None, "t", None),
+        (8, "replay", "corpus/*", None, None, "t", 1),
+        (9, "batch", "x", 0, "OFF_HEAP", None, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "request_id bigint, job string, files_path string, top_size int, cache_level string, topic string, batch_duration_ms bigint"
+    )
+    got = {r.request_id: (r.job_kind, r.accepted, r.reason, r.effective_top_size, r.effective_cache_level)
+           for r in validate_requests(df).collect()}
+    assert got == {
+        1: ("batch", True, None, 5, "MEMORY_ONLY_SER"),
+        2: ("batch", False, "empty files path", 5, "NONE"),
+        3: ("batch", False, "unknown cache level", -1, "memory_only"),
+        4: ("batch", False, "empty files path", 3, "FAST"),
+        5: ("stream", True, None, None, None),
+        6: ("stream", False, "empty topic", None, None),
+        7: ("stream", False, "missing batch duration", None, None),
+        8: ("replay", False, "unknown job", None, None),
+        9: ("batch", True, None, 0, "OFF_HEAP"),
+    }
