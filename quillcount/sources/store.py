@@ -118,6 +118,14 @@ def write_table(spark: SparkSession, path: str, rows: DataFrame, schema: StructT
     return target
 
 
+def scan_catalog_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """A catalog table (or view) by name, or an empty table when it does not exist."""
+    if spark.catalog.tableExists(name):
+        df = spark.table(name)
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.createDataFrame([], schema)
+
+
 def merge_into(spark: SparkSession, table: str, rows: DataFrame, key: str) -> None:
     """Upsert into a catalog table that supports ``MERGE INTO`` (Delta, Iceberg)."""
     view = f"_upsert_rows_{abs(hash((table, key)))}"

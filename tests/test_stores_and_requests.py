@@ -119,3 +119,11 @@ def test_request_rules_in_order(spark):
         8: ("replay", False, "unknown job", None, None),
         9: ("batch", True, None, 0, "OFF_HEAP"),
     }
+
+
+def test_catalog_table_or_empty_history(spark):
+    from quillcount.sources.store import scan_catalog_table
+
+    assert scan_catalog_table(spark, "no_such_word_counts", WORD_COUNT_SCHEMA).count() == 0
+    _counts(spark, [("to", 2)]).createOrReplaceTempView("some_word_counts")
+    assert _as_dict(scan_catalog_table(spark, "some_word_counts", WORD_COUNT_SCHEMA)) == {"to": 2}
