@@ -121,7 +121,7 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                 phrases = batch.where(F.col("kind") == "phrase").select(
                     F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
                 )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA, few_rows=True))
             if "word" in kinds:
                 words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
                 if seed_counts_path is not None:
@@ -132,13 +132,13 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                         "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
                     )
                 sizes = words.select("word", utf16_length(F.col("word")).alias("size"))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA, few_rows=True))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA, few_rows=True))
             if "stat" in kinds:
                 stats = batch.where(F.col("kind") == "stat").select(
                     F.col("key").alias("stat"), F.col("count").alias("value")
                 )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA, few_rows=True))
             if "position" in kinds:
                 positions = batch.where(F.col("kind") == "position").select(
                     F.lit(topic).alias("topic"),
@@ -146,7 +146,7 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                     (F.col("max_offset") + 1).alias("next_offset"),
                 )
                 writes.append(
-                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
+                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA, few_rows=True)
                 )
             # Each table has its own folder, so the writes run side by side.
             run_concurrently(writes)
