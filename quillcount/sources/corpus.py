@@ -42,9 +42,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def clean_corpus_lines(raw: DataFrame, kept_only: bool = False, dedup: bool = True) -> DataFrame:
