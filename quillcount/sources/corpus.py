@@ -40,9 +40,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     file stored as a single row group would otherwise put all tokenizing
     work into one task.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
     try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         have = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan's splits.
