@@ -69,3 +69,15 @@ def test_set_valued_queries_skip_the_line_shuffle(spark, small_dir):
     for df in (q.phrase_sizes(spark, small_dir), q.word_sizes(spark, small_dir), q.longest_phrase_per_file(spark, small_dir)):
         plan = plan_of(df)
         assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
+
+
+def test_top_k_edges(spark):
+    from pyspark.sql import functions as F
+
+    from quillcount.operators.ranking import top_k, top_k_per_group
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "word string, count bigint")
+    assert top_k(df, [F.desc("count"), F.asc("word")], 0).count() == 0
+    assert [(r.rank, r.word) for r in top_k(df, [F.desc("count"), F.asc("word")], 5).collect()] == [(1, "a"), (2, "b"), (3, "c")]
+    grouped = top_k_per_group(df.withColumn("g", F.lit("x")), ["g"], [F.desc("count"), F.asc("word")], 2)
+    assert sorted((r.rank, r.word) for r in grouped.collect()) == [(1, "a"), (2, "b")]
