@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.components import connected_components
+from quillcount.llm.components import connected_components, smallest_linked
 from quillcount.llm.work import id_or_last, stored, whole_groups
 from quillcount.sources.corpus import read_table
 
@@ -122,22 +122,6 @@ class GrayIndex:
             yield who[close], node[close]
 
 
-def spanning_links(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``n`` places the smallest one that the pairs connect it with."""
-    root = np.arange(n)
-    for a, b in pairs:
-        while True:
-            x, y = root[a], root[b]
-            apart = x != y
-            if not apart.any():
-                break
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while (root[root] != root).any():
-                root = root[root]
-    return root
-
-
 def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect the ids of all fingerprints within ``distance`` bits.
 
@@ -169,7 +153,7 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             fp, ids, bucket = (table.column(c).to_numpy() for c in ("fp", "id", "bucket"))
-            root = spanning_links(len(fp), GrayIndex(fp.view(U), bucket).pairs(distance))
+            root = smallest_linked(len(fp), GrayIndex(fp.view(U), bucket).pairs(distance))
             linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
