@@ -17,10 +17,10 @@ KEY = ["_k1", "_k2"]
 
 def line_key(line: Column) -> Column:
     """The line without ASCII white space at its ends and with A-Z lower-cased."""
-    bare = F.btrim(line, F.lit(SPACE))
     # Only ASCII letters change case, so other lines go through a character table.
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, upper, lower))
+    plain = F.octet_length(line) == F.length(line)
+    return F.btrim(F.when(plain, F.lower(line)).otherwise(F.translate(line, upper, lower)), F.lit(SPACE))
 
 
 class LineRuns:
@@ -91,8 +91,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     rows = docs.drop("n_lines", "n_dropped").withColumns(
         {"_id": id_or_last(id_col), "_text": F.coalesce(F.col(text_col), F.lit("")), "_row": F.xxhash64(text_col)}
     )
-    key = lambda line: F.when(F.length(line_key(line)) >= min_chars, line_key(line))
-    hashed = F.transform(F.split("_text", "\n"), lambda line: _hash(key(line)))
+    # Keys are worked out once, in a pass of their own; hashing refers to them several times.
+    hashed = F.transform(F.transform(F.split("_text", "\n"), line_key), lambda key: _hash(key, min_chars))
     lines = stored(
         rows.select("_id", "_row", F.posexplode(hashed).alias("_line", "_hash")).select("_id", "_row", "_line", "_hash._k1", "_hash._k2"),
         "lines",
@@ -124,11 +124,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     )
 
 
-def _hash(key: Column) -> Column:
-    """Two independent 64-bit hashes of a key; nulls for none."""
-    return F.struct(
-        F.when(key.isNotNull(), F.xxhash64(key)).alias("_k1"), F.when(key.isNotNull(), F.xxhash64(F.lit(7), key)).alias("_k2")
-    )
+def _hash(key: Column, min_chars: int) -> Column:
+    """Two independent 64-bit hashes of a key; nulls for one that is too short."""
+    long = F.length(key) >= min_chars
+    return F.struct(F.when(long, F.xxhash64(key)).alias("_k1"), F.when(long, F.xxhash64(F.lit(7), key)).alias("_k2"))
 
 
 def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
