@@ -18,7 +18,8 @@ from quillcount.sources.corpus import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Words a task remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+BLOCK_CHARS = 3_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,8 +102,8 @@ class Vocabulary:
         return np.where(self.pairs[at] == wanted, self.joined[at], -1)
 
 
-def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary, singly: bool = False) -> list[np.ndarray]:
-    """Token ids of each pre-token: the leftmost pair of the lowest rank merges first.
+def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary, singly: bool = False) -> list[bytes]:
+    """Each pre-token's ids as packed 32-bit integers: the leftmost pair of the lowest rank merges first.
 
     All pre-tokens lie in one linked list and merge together, since nothing
     merges across their borders. With ``singly`` each visit to a rank merges
@@ -158,9 +159,11 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary, singly: bool = Fal
     alive[starts[:-1][sizes > 0]] = True
     alive[:n] |= after[before[:n]] == np.arange(n)
     alive[n] = False
-    ids = token[:n][alive[:n]]
-    ends = np.concatenate(([0], np.cumsum(alive[:n])))[starts]
-    out = [ids[a:b] if rank < 0 else np.array([rank]) for a, b, rank in zip(ends[:-1].tolist(), ends[1:].tolist(), whole.tolist(), strict=True)]
+    packed = token[:n][alive[:n]].astype(np.int32).tobytes()
+    ends = (4 * np.concatenate(([0], np.cumsum(alive[:n])))[starts]).tolist()
+    out = [packed[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    for k in np.flatnonzero(whole >= 0).tolist():
+        out[k] = np.int32(whole[k]).tobytes()
     for k in again:
         out[k] = merge_pieces([pieces[k]], vocabulary, singly=True)[0]
     return out
@@ -189,17 +192,25 @@ class Encoder:
         split = {word: self.pieces.findall(word) for word in words}
         distinct = list({piece for pieces in split.values() for piece in pieces})
         merged = merge_pieces([piece.encode() for piece in distinct], self.vocabulary)
-        ids = {piece: part.astype(np.int32).tobytes() for piece, part in zip(distinct, merged, strict=True)}
+        ids = dict(zip(distinct, merged, strict=True))
         self.known.update((word, b"".join(map(ids.__getitem__, pieces))) for word, pieces in split.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text. Texts go through in blocks of some megabytes, long ones alone."""
+        out, block, size = [], [], 0
+        for text in texts:
+            block.append(self.words(text))
+            size += len(text)
+            if size >= BLOCK_CHARS:
+                out += self._encode(block)
+                block, size = [], 0
+        return out + self._encode(block)
+
+    def _encode(self, block: list[list[str]]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.words(text))
-        self.learn(new.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, self.words(text))) for text in texts]
+        self.learn(set().union(*block).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in block]
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
