@@ -1,33 +1 @@
 """Column-level building blocks: text cleaning, tokenizing and glob matching."""
-
-from quillcount.functions.text import (
-    DELIMITERS,
-    TRIM_CHARS,
-    decode_utf8,
-    delimiter_class,
-    is_hidden_path,
-    is_kept_line,
-    split_text_lines,
-    strip_bom_and_cr,
-    to_word,
-    token_pattern,
-    tokens,
-    trim_phrase,
-    utf16_length,
-)
-
-__all__ = [
-    "DELIMITERS",
-    "TRIM_CHARS",
-    "decode_utf8",
-    "delimiter_class",
-    "is_hidden_path",
-    "is_kept_line",
-    "split_text_lines",
-    "strip_bom_and_cr",
-    "to_word",
-    "token_pattern",
-    "tokens",
-    "trim_phrase",
-    "utf16_length",
-]

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEAVY_HITTER_COUNTERS = 1999
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
@@ -24,41 +21,13 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: list[float], accura
     ).select(F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("i") + 1).alias("p"), F.col(col))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        slack = 0
-        for batch in batches:
-            counters = counters.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = int(counters.nlargest(capacity + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-                slack += cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "count": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [slack]})], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Up to ``k`` words with estimated counts, from mergeable Misra-Gries summaries.
+    """Up to ``k`` words with estimated counts, from Spark's mergeable frequent-items sketch.
 
-    Each task keeps at most ``capacity`` counters over its own words (memory
-    is bounded by one Arrow batch plus the counters) and records how much
-    it subtracted while shrinking them. Summaries merge by adding counters;
-    adding the summed subtractions to a word's summed counter gives an
-    estimate that never undercounts and overcounts by at most
-    N / (capacity + 1) for N words in all. Every word holding more than
-    1/k of all words plus that error is among the ``k`` largest.
+    The sketch tracks at least ``capacity`` words. Its estimates never
+    undercount, and overcount by at most about 3.5 / ``capacity`` of all words.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    # The summed subtractions travel as the row with a null word, which sorts
-    # first; the k largest counters follow it.
-    leading = merged.orderBy(F.col("word").isNotNull(), F.desc("count"), F.asc("word")).limit(k + 1)
-    total_slack = F.max(F.when(F.col("word").isNull(), F.col("count"))).over(Window.partitionBy(F.lit(0)))
-    with_slack = leading.withColumn("slack", F.coalesce(total_slack, F.lit(0)))
-    return with_slack.where(F.col("word").isNotNull()).select(
-        "word", (F.col("count") + F.col("slack")).cast("bigint").alias("est_count")
+    tracked = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(capacity)})").alias("top"))
+    return tracked.select(F.explode("top").alias("hit")).select(
+        F.col("hit.item").alias("word"), F.col("hit.count").cast("bigint").alias("est_count")
     )

@@ -21,6 +21,7 @@ from quillcount.functions.text import (
     DELIMITERS,
     is_hidden_path,
     ltrim_controls,
+    to_word,
     tokens,
     trim_phrase,
     utf16_length,
@@ -198,7 +199,7 @@ def file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_key = exploded.select(
         "file_path",
         is_line.alias("is_line"),
-        F.when(~is_line, F.lower(F.col("item"))).alias("word"),
+        F.when(~is_line, to_word(F.col("item"))).alias("word"),
         F.when(is_line, utf16_length(F.col("item"))).alias("size"),
     ).groupBy("file_path", "is_line", "word").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("max_size"))
     per_file = per_key.groupBy("file_path").agg(
@@ -246,7 +247,7 @@ def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     is_line = F.col("pos") == 0
     per_key = exploded.select(
-        "collection", is_line.alias("is_line"), F.when(~is_line, F.lower(F.col("item"))).alias("word")
+        "collection", is_line.alias("is_line"), F.when(~is_line, to_word(F.col("item"))).alias("word")
     ).groupBy("collection", "is_line", "word").agg(F.count(F.lit(1)).alias("n"))
     per_collection = per_key.groupBy("collection").agg(
         F.sum(F.when(F.col("is_line"), F.col("n"))).alias("processed_lines"),

@@ -14,7 +14,7 @@ from quillcount.functions.text import split_text_lines
 from quillcount.operators import corpus as ops
 from quillcount.operators.ranking import top_k
 from quillcount.plans.corpus_tables import duckdb_lower, duckdb_tokens
-from quillcount.sources.corpus import document_lines, read_table, spread
+from quillcount.sources.corpus import document_lines, read_table
 
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def pages_markup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Counted within each row from its array of lines, so no shuffle is needed.
     """
-    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "html"))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "html")
     lines = F.coalesce(split_text_lines(F.col("html")), F.array().cast("array<string>"))
 
     def count_where(pred):

@@ -22,7 +22,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_common_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to 20 heavy hitters whose estimates overcount by at most 0.05% of all tokens."""
+    """Up to 20 heavy hitters whose estimates overcount by at most 0.1% of all tokens."""
     return heavy_hitters(ops.words(corpus_phrases(spark, tables_dir)), k=20)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from quillcount.operators import corpus as ops
-from quillcount.operators.joins import broadcast_if_small
 from quillcount.operators.running import max_before
 from quillcount.operators.ranking import top_k
 from quillcount.plans.batch_job import tables_as_rows
@@ -174,7 +173,7 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backlog(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Per topic partition: committed position, records still to process and records done."""
     committed = positions.select("topic", "partition", "next_offset").dropDuplicates(["topic", "partition"])
-    joined = distinct_records(records).select(*RECORD_KEY).join(broadcast_if_small(committed), ["topic", "partition"], "left")
+    joined = distinct_records(records).select(*RECORD_KEY).join(committed, ["topic", "partition"], "left")
     pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.groupBy("topic", "partition").agg(
         F.first("next_offset").alias("next_offset"),

@@ -33,22 +33,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame whose scan yields fewer partitions than cores.
-
-    Large inputs already arrive in many splits and are left alone; a small
-    file stored as a single row group would otherwise put all tokenizing
-    work into one task.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    return df.repartition(want) if have < want else df
-
-
 def clean_corpus_lines(raw: DataFrame, kept_only: bool = False, dedup: bool = True) -> DataFrame:
     """One row per line of a non-hidden file, as ``(file_path, line_no, line)``.
 
@@ -96,7 +80,8 @@ def read_text_folder(spark: SparkSession, files_path: str) -> tuple[DataFrame, i
     if files_path is None or files_path == "":
         raise ValueError("files path must not be empty")
     reader = spark.read.text(files_path)
-    n_files = len(reader.inputFiles())
+    # The length of the driver's own array; the names stay there.
+    n_files = len(reader._jdf.inputFiles())
     lines = reader.select(
         F.input_file_name().alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),
@@ -112,7 +97,7 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, extra: list[str]
     terminator starts no line and a null text has none.
     """
     keep = [id_col] + list(extra or [])
-    exploded = spread(docs.select(*keep, text_col)).select(
+    exploded = docs.select(*keep, text_col).select(
         *keep, F.posexplode(split_text_lines(F.col(text_col))).alias("pos", "line")
     )
     return exploded.select(*keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quillcount.operators.joins import broadcast_if_small
 
 PHRASE_SIZE_SCHEMA = StructType([StructField("phrase", StringType()), StructField("size", IntegerType())])
 WORD_SIZE_SCHEMA = StructType([StructField("word", StringType()), StructField("size", IntegerType())])
@@ -69,26 +68,23 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     exists, versions = _versions(spark, path)
     if versions:
         return spark.read.schema(schema).parquet(_version_path(path, versions[-1]))
-    if exists:
+    # A folder that holds only versions whose write never finished has no rows yet.
+    if exists and not _versions(spark, path, committed_only=False)[1] and _fs(spark, path)[0].listStatus(_fs(spark, path)[1]):
         df = spark.read.parquet(path)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.createDataFrame([], schema)
 
 
-def upsert_rows(current: DataFrame, rows: DataFrame, key: str | list[str], few_rows: bool = False) -> DataFrame:
+def upsert_rows(current: DataFrame, rows: DataFrame, key: str | list[str]) -> DataFrame:
     """``current`` with every key of ``rows`` replaced by its row in ``rows``.
 
     Stored keys the new rows do not carry keep their stored values (a NULL
     count included); new keys are added. Keys are unique on both sides, so
-    the anti join has no hot key. With ``few_rows`` (a micro-batch's changed
-    keys) the keys are counted and, when small, broadcast, so the stored
-    table is filtered in place instead of shuffled.
+    the anti join has no hot key. Spark broadcasts the new keys
+    if their measured size is small.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    new_keys = rows.select(*keys)
-    if few_rows:
-        new_keys = broadcast_if_small(new_keys)
-    return current.join(new_keys, keys, "left_anti").unionByName(rows.select(*current.columns))
+    return current.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*current.columns))
 
 
 def upsert_table(
@@ -98,14 +94,12 @@ def upsert_table(
     key: str | list[str],
     schema: StructType,
     base: DataFrame | None = None,
-    few_rows: bool = False,
 ) -> int:
     """Upsert ``rows`` into the table at ``path`` and return the new version.
 
     The table is created when missing. ``base`` seeds a table that has no
     version yet (for example, a table inherited from an earlier system).
-    Writing the same rows twice gives the same table. ``few_rows`` marks
-    ``rows`` as cheap to count (see ``upsert_rows``).
+    Writing the same rows twice gives the same table.
     """
     version = current_version(spark, path)
     if version == 0 and base is not None:
@@ -113,7 +107,7 @@ def upsert_table(
     else:
         current = scan_table(spark, path, schema)
     typed = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    merged = upsert_rows(current, typed, key, few_rows=few_rows)
+    merged = upsert_rows(current, typed, key)
     target = _next_version(spark, path)
     merged.write.mode("errorifexists").parquet(_version_path(path, target))
     return target

@@ -121,24 +121,23 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                 phrases = batch.where(F.col("kind") == "phrase").select(
                     F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
                 )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA, few_rows=True))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA))
             if "word" in kinds:
                 words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
                 if seed_counts_path is not None:
-                    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).select(
-                        "word", F.col("count").alias("seed")
-                    )
-                    words = words.join(seed, "word", "left").select(
+                    # Only the batch's words are looked up in the frozen counts.
+                    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).join(words.select("word"), "word", "left_semi")
+                    words = words.join(seed.withColumnRenamed("count", "seed"), "word", "left").select(
                         "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
                     )
                 sizes = words.select("word", utf16_length(F.col("word")).alias("size"))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA, few_rows=True))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA, few_rows=True))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA))
             if "stat" in kinds:
                 stats = batch.where(F.col("kind") == "stat").select(
                     F.col("key").alias("stat"), F.col("count").alias("value")
                 )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA, few_rows=True))
+                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA))
             if "position" in kinds:
                 positions = batch.where(F.col("kind") == "position").select(
                     F.lit(topic).alias("topic"),
@@ -146,7 +145,7 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
                     (F.col("max_offset") + 1).alias("next_offset"),
                 )
                 writes.append(
-                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA, few_rows=True)
+                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
                 )
             # Each table has its own folder, so the writes run side by side.
             run_concurrently(writes)
@@ -187,17 +186,16 @@ def use_rocksdb_state_if_unset(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def freeze_seed(spark: SparkSession, checkpoint_dir: str, stored_counts: DataFrame | None) -> str | None:
-    """Copy the starting word counts beside the checkpoint, once.
+def freeze_seed(spark: SparkSession, store_dir: str, checkpoint_dir: str) -> str:
+    """Copy the store's word counts beside the checkpoint when a job first starts.
 
-    A restarted job finds the frozen copy and reuses it, so the starting
-    counts never move while the stream adds to them.
+    The stream adds its own totals to this copy, so counts left by a batch
+    run or an earlier stream are continued. A restarted job finds the copy
+    and reuses it, even an empty one, so the starting counts never move.
     """
-    if stored_counts is None:
-        return None
     path = table_path(checkpoint_dir, "_seed_word_count")
     if current_version(spark, path) == 0:
-        write_table(spark, path, stored_counts, WORD_COUNT_SCHEMA)
+        write_table(spark, path, scan_table(spark, table_path(store_dir, WORD_COUNT), WORD_COUNT_SCHEMA), WORD_COUNT_SCHEMA)
     return path
 
 
@@ -225,9 +223,10 @@ def start_corpus_stream(
 
     ``records`` is a streaming DataFrame with the record schema (Kafka or
     files). An empty topic and a missing trigger interval are rejected
-    (``available_now`` processes what is there and stops). ``stored_tables``
-    continues tables of an earlier run: keys ``phrase_size``, ``word_size``
-    and ``word_count``.
+    (``available_now`` processes what is there and stops). Tables that
+    ``store_dir`` holds already are continued: the stream adds to their word
+    counts. ``stored_tables`` starts an empty store from tables kept elsewhere:
+    keys ``phrase_size``, ``word_size`` and ``word_count``.
 
     ``deduplicate`` drops repeated deliveries of a (topic, partition, offset)
     and keeps every key in state. Replays of record dumps need it; the Kafka
@@ -242,7 +241,7 @@ def start_corpus_stream(
     stored_tables = stored_tables or {}
     if stored_tables:
         seed_tables(spark, store_dir, stored_tables)
-    seed_path = freeze_seed(spark, checkpoint_dir, stored_tables.get(WORD_COUNT))
+    seed_path = freeze_seed(spark, store_dir, checkpoint_dir)
     selected = subscribed(records, topic)
     totals = keyed_totals(distinct_records(selected) if deduplicate else selected)
     writer = (

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from quillcount.functions.text import decode_utf8
-from quillcount.operators.joins import broadcast_if_small
 
 RECORD_SCHEMA = StructType(
     [
@@ -119,11 +118,10 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's committed position.
 
     ``positions`` holds ``(topic, partition, next_offset)``; a partition with
-    no row starts at its smallest offset. The positions table has one row
-    per topic partition; it is broadcast once its row count is checked.
+    no row starts at its smallest offset.
     """
     committed = positions.select("topic", "partition", "next_offset").dropDuplicates(["topic", "partition"])
-    joined = records.join(broadcast_if_small(committed), ["topic", "partition"], "left")
+    joined = records.join(committed, ["topic", "partition"], "left")
     return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
 
 

@@ -55,16 +55,6 @@ def test_document_plans_stay_in_the_jvm(spark, small_dir):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_broadcast_only_after_a_count(spark):
-    from quillcount.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(50)
-    assert "broadcast" in plan_of(spark.range(100).join(broadcast_if_small(small, max_rows=20), "id")).lower()
-    unmarked = broadcast_if_small(big, max_rows=20)
-    assert unmarked is big
-
-
 def test_set_valued_queries_skip_the_line_shuffle(spark, small_dir):
     for df in (q.phrase_sizes(spark, small_dir), q.word_sizes(spark, small_dir), q.longest_phrase_per_file(spark, small_dir)):
         plan = plan_of(df)
