@@ -49,19 +49,35 @@ def token_pattern(delimiters: Sequence[str] = DELIMITERS, keep_empty: bool = Tru
     (otherwise the empties would be trailing and dropped). An empty
     phrase yields one empty token. One regex captures all of this, so a
     single ``regexp_extract_all`` replaces ten array passes.
+
+    The regex looks only one character past a delimiter, so its time is
+    linear. That is exact once ``shorten_silent_runs`` has run: then a
+    repeated ``d_k`` always belongs to a run that yields empty tokens.
     """
     alternatives = [_class(delimiters, negate=True) + "+"]
     if keep_empty:
         alternatives.append(r"\A\z")
         for k in range(1, len(delimiters) + 1):
-            first_k = delimiters[:k]
-            outside = _class(first_k, negate=True)
-            alternatives.append(
-                "(?<!" + outside + ")(?=" + _literal(delimiters[k - 1]) + "++" + outside + ")"
-            )
+            outside = _class(delimiters[:k], negate=True)
+            same = _literal(delimiters[k - 1])
+            alternatives.append("(?<!" + outside + ")(?=" + same + "(?:" + same + "|" + outside + "))")
     return "|".join(alternatives)
 
 
+def shorten_silent_runs(phrase: Column, delimiters: Sequence[str] = DELIMITERS) -> Column:
+    """Cut runs of one delimiter that yield no empty token to a single character.
+
+    These are the runs of ``d_k`` before the end of the phrase or before one
+    of the first ``k`` delimiters. The tokens stay the same.
+    """
+    runs = []
+    for k in range(1, len(delimiters) + 1):
+        same = _literal(delimiters[k - 1])
+        runs.append("(?<!" + same + ")" + same + "++(?!" + _class(delimiters[:k], negate=True) + ")")
+    doubled = "(?=(" + _class(delimiters) + ")\\1)"
+    return F.regexp_replace(phrase, F.lit(doubled + "(?:" + "|".join(runs) + ")"), F.lit("$1"))
+
+
 def delimiter_class(delimiters: Sequence[str] = DELIMITERS) -> str:
     """Regex character class matching any delimiter."""
     return _class(delimiters)
@@ -109,7 +125,8 @@ def utf16_length(text: Column) -> Column:
 
 def tokens(phrase: Column, keep_empty: bool = True, delimiters: Sequence[str] = DELIMITERS) -> Column:
     """Array of the phrase's tokens, in order (see ``token_pattern``)."""
-    return F.regexp_extract_all(phrase, F.lit(token_pattern(delimiters, keep_empty)), 0)
+    text = shorten_silent_runs(phrase, delimiters) if keep_empty else phrase
+    return F.regexp_extract_all(text, F.lit(token_pattern(delimiters, keep_empty)), 0)
 
 
 def to_word(token: Column) -> Column:

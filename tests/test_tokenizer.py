@@ -75,6 +75,18 @@ def test_every_short_string_over_the_delimiters(spark):
     assert bad == []
 
 
+def test_long_delimiter_runs_take_linear_time(spark):
+    import time
+
+    phrases = ["." * 400_000, "a" + "." * 400_000 + "b", "." * 400_000 + ",", ("." * 1000 + " ") * 400]
+    _spark_tokens(spark, ["a..b"])
+    start = time.monotonic()
+    got = _spark_tokens(spark, phrases)
+    # A quadratic tokenizer needs many minutes for these.
+    assert time.monotonic() - start < 20
+    assert [len(got[i]) for i in range(4)] == [len(ten_passes(p)) for p in phrases]
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet=list(DELIMITERS) + ["a", "B", "\t", "?", "é", "😀", "-"], max_size=30), min_size=50, max_size=200))
 def test_random_strings(spark, phrases):
