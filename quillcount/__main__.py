@@ -16,8 +16,8 @@ from quillcount.operators.requests import DEFAULT_CACHE_LEVEL, DEFAULT_TOP_SIZE
 from quillcount.plans.batch_job import PHRASE_SIZE, WORD_COUNT, read_store_tables, run_corpus_folder
 from quillcount.plans.corpus_tables import top_lists
 from quillcount.session import build_session
-from quillcount.streaming.corpus_job import start_corpus_stream
-from quillcount.streaming.sources import kafka_stream
+from quillcount.streaming.corpus_job import start_corpus_stream, stored_positions
+from quillcount.streaming.sources import kafka_stream, resume_offsets
 
 
 def _batch(args: argparse.Namespace) -> None:
@@ -34,7 +34,8 @@ def _batch(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    records = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
+    starting = args.starting_offsets or resume_offsets(stored_positions(spark, args.store_dir), args.topic) or "latest"
+    records = kafka_stream(spark, args.bootstrap_servers, args.topic, starting)
     # The Kafka source delivers each offset once per checkpointed query, so no
     # deduplication state is kept.
     job = start_corpus_stream(
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--bootstrap-servers", required=True)
     stream.add_argument("--topic", required=True)
     stream.add_argument("--batch-duration-ms", type=int, required=True)
-    stream.add_argument("--starting-offsets", default="latest")
+    stream.add_argument("--starting-offsets", help="default: the positions stored with the tables, else latest")
     stream.add_argument("--store-dir", required=True)
     stream.add_argument("--checkpoint-dir", required=True)
     stream.set_defaults(run=_stream)

@@ -9,7 +9,8 @@ never overwrites the data it is reading. One writer per table is assumed.
 A plain Parquet dataset (no version folders) is read as the table's only
 version, and a missing folder reads as an empty table: no history yet.
 
-Each upsert rewrites the table; where a catalog with ``MERGE INTO`` is
+Each upsert rewrites the table. Streams therefore append to a log of changes
+(``quillcount.sources.changes``) and fold it into the tables now and then. Where a catalog with ``MERGE INTO`` is
 available (Delta Lake, Iceberg) ``merge_into`` expresses the same upsert
 in place.
 """
@@ -47,16 +48,39 @@ def _versions(spark: SparkSession, path: str, committed_only: bool = True) -> tu
     return True, sorted(found)
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
+def next_version(spark: SparkSession, path: str) -> int:
     """A version number above every existing folder, even one a failed write left."""
     _, every = _versions(spark, path, committed_only=False)
     return (every[-1] if every else 0) + 1
 
 
-def _version_path(path: str, version: int) -> str:
+def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed versions, ascending."""
+    return _versions(spark, path)[1]
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers that follow ``prefix`` in the names of the folders below ``path``."""
+    fs, hpath = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a version that the caller wrote itself and has superseded."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def current_version(spark: SparkSession, path: str) -> int:
     """Newest committed version, 0 when the table has none."""
     _, versions = _versions(spark, path)
@@ -67,7 +91,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table's newest committed version, or an empty table when missing."""
     exists, versions = _versions(spark, path)
     if versions:
-        return spark.read.schema(schema).parquet(_version_path(path, versions[-1]))
+        return spark.read.schema(schema).parquet(version_path(path, versions[-1]))
     # A folder that holds only versions whose write never finished has no rows yet.
     if exists and not _versions(spark, path, committed_only=False)[1] and _fs(spark, path)[0].listStatus(_fs(spark, path)[1]):
         df = spark.read.parquet(path)
@@ -108,17 +132,17 @@ def upsert_table(
         current = scan_table(spark, path, schema)
     typed = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     merged = upsert_rows(current, typed, key)
-    target = _next_version(spark, path)
-    merged.write.mode("errorifexists").parquet(_version_path(path, target))
+    target = next_version(spark, path)
+    merged.write.mode("errorifexists").parquet(version_path(path, target))
     return target
 
 
 def write_table(spark: SparkSession, path: str, rows: DataFrame, schema: StructType) -> int:
     """Replace the table's contents with ``rows`` as a new version."""
-    target = _next_version(spark, path)
+    target = next_version(spark, path)
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
         "errorifexists"
-    ).parquet(_version_path(path, target))
+    ).parquet(version_path(path, target))
     return target
 
 

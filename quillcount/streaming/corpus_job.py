@@ -7,11 +7,11 @@ One stateful aggregation carries the whole job. Each kept line yields a
 ``groupBy(kind, key)`` in update mode then emits, per micro-batch, the
 *absolute* running totals of every key the batch touched: new phrases,
 changed word counts, the run totals and the positions reached.
-``foreachBatch`` upserts those rows into the tables, so replaying a
-micro-batch after a failure writes the same totals again and changes
-nothing. Offsets and aggregation state live in the checkpoint, and the
-positions are written beside the tables in the same micro-batch, so a new
-run (a new checkpoint) can resume the tables exactly where they stand.
+``foreachBatch`` appends those rows to the store's log of changes in one
+committed write, so tables and positions always belong together, and
+replaying a micro-batch after a failure writes the same totals again and
+changes nothing. Offsets and aggregation state live in the checkpoint. A new
+run (a new checkpoint) resumes from the stored positions.
 
 A job can continue tables left by an earlier run: the stored word counts are
 frozen beside the checkpoint when the job first starts, and every write
@@ -26,32 +26,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quillcount.functions.text import decode_utf8, is_kept_line, to_word, tokens, trim_phrase, utf16_length
-from quillcount.session import run_concurrently
+from quillcount.functions.text import decode_utf8, is_kept_line, to_word, tokens, trim_phrase
+from quillcount.sources.changes import (
+    PHRASE_SIZE,
+    POSITIONS,
+    STATS,
+    WORD_COUNT,
+    WORD_SIZE,
+    ChangeWriter,
+    read_table,
+    table_path,
+)
 from quillcount.sources.store import (
     PHRASE_SIZE_SCHEMA,
     WORD_COUNT_SCHEMA,
     WORD_SIZE_SCHEMA,
     current_version,
     scan_table,
-    upsert_table,
     write_table,
 )
 from quillcount.streaming.sources import distinct_records, subscribed
 
-PHRASE_SIZE = "phrase_size"
-WORD_SIZE = "word_size"
-WORD_COUNT = "word_count"
-STATS = "stats"
-
-STATS_SCHEMA = StructType([StructField("stat", StringType()), StructField("value", LongType())])
-POSITIONS = "positions"
-POSITIONS_SCHEMA = StructType(
-    [StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("next_offset", LongType())]
-)
-
 
 @dataclass
 class StreamJob:
@@ -68,10 +64,6 @@ class StreamJob:
         return self.query.awaitTermination(timeout)
 
 
-def table_path(store_dir: str, name: str) -> str:
-    return f"{store_dir.rstrip('/')}/{name}"
-
-
 def _item(kind: str, key, offset=None) -> F.Column:
     return F.struct(
         F.lit(kind).alias("kind"),
@@ -112,57 +104,45 @@ def keyed_totals(records: DataFrame) -> DataFrame:
 
 
 def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_path: str | None):
+    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).where(F.col("count").isNotNull()) if seed_counts_path else None
+    if seed is not None and seed.isEmpty():
+        seed = None
+    writer = ChangeWriter(spark, store_dir)
+    is_position = F.col("kind") == "position"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = batch.select(
+            "kind",
+            F.when(is_position, F.concat("key", F.lit("/" + topic))).otherwise(F.col("key")).alias("key"),
+            F.when(is_position, F.col("max_offset") + 1).otherwise(F.col("count")).alias("value"),
+        )
+        if seed is None:
+            writer.append(rows)
+            return
+        rows = rows.persist()
         try:
-            kinds = {r.kind for r in batch.select("kind").distinct().collect()}
-            writes = []
-            if "phrase" in kinds:
-                phrases = batch.where(F.col("kind") == "phrase").select(
-                    F.col("key").alias("phrase"), utf16_length(F.col("key")).alias("size")
-                )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, PHRASE_SIZE), phrases, "phrase", PHRASE_SIZE_SCHEMA))
-            if "word" in kinds:
-                words = batch.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("count"))
-                if seed_counts_path is not None:
-                    # Only the batch's words are looked up in the frozen counts.
-                    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).join(words.select("word"), "word", "left_semi")
-                    words = words.join(seed.withColumnRenamed("count", "seed"), "word", "left").select(
-                        "word", (F.col("count") + F.coalesce("seed", F.lit(0))).alias("count")
-                    )
-                sizes = words.select("word", utf16_length(F.col("word")).alias("size"))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_COUNT), words, "word", WORD_COUNT_SCHEMA))
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, WORD_SIZE), sizes, "word", WORD_SIZE_SCHEMA))
-            if "stat" in kinds:
-                stats = batch.where(F.col("kind") == "stat").select(
-                    F.col("key").alias("stat"), F.col("count").alias("value")
-                )
-                writes.append(lambda: upsert_table(spark, table_path(store_dir, STATS), stats, "stat", STATS_SCHEMA))
-            if "position" in kinds:
-                positions = batch.where(F.col("kind") == "position").select(
-                    F.lit(topic).alias("topic"),
-                    F.col("key").cast("int").alias("partition"),
-                    (F.col("max_offset") + 1).alias("next_offset"),
-                )
-                writes.append(
-                    lambda: upsert_table(spark, table_path(store_dir, POSITIONS), positions, ["topic", "partition"], POSITIONS_SCHEMA)
+            # Only the batch's words are looked up in the frozen counts.
+            words = rows.where(F.col("kind") == "word").select(F.col("key").alias("word"))
+            starts = seed.join(words, "word", "left_semi").select(F.lit("word").alias("kind"), F.col("word").alias("key"), "count")
+            writer.append(
+                rows.join(starts, ["kind", "key"], "left").select(
+                    "kind", "key", (F.col("value") + F.coalesce("count", F.lit(0))).alias("value")
                 )
-            # Each table has its own folder, so the writes run side by side.
-            run_concurrently(writes)
+            )
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return write
 
 
 def stored_positions(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(topic, partition, next_offset)`` committed with the tables: where a new run resumes."""
-    return scan_table(spark, table_path(store_dir, POSITIONS), POSITIONS_SCHEMA)
+    return read_table(spark, store_dir, POSITIONS)
 
 
 def run_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row of totals: records, kept lines and tokens seen so far."""
-    stats = scan_table(spark, table_path(store_dir, STATS), STATS_SCHEMA)
+    stats = read_table(spark, store_dir, STATS)
     return stats.agg(
         *[
             F.coalesce(F.sum(F.when(F.col("stat") == name, F.col("value"))), F.lit(0)).cast("bigint").alias(name)
@@ -195,7 +175,7 @@ def freeze_seed(spark: SparkSession, store_dir: str, checkpoint_dir: str) -> str
     """
     path = table_path(checkpoint_dir, "_seed_word_count")
     if current_version(spark, path) == 0:
-        write_table(spark, path, scan_table(spark, table_path(store_dir, WORD_COUNT), WORD_COUNT_SCHEMA), WORD_COUNT_SCHEMA)
+        write_table(spark, path, read_table(spark, store_dir, WORD_COUNT), WORD_COUNT_SCHEMA)
     return path
 
 
@@ -255,11 +235,7 @@ def start_corpus_stream(
 
 
 def read_tables(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
-    return {
-        PHRASE_SIZE: scan_table(spark, table_path(store_dir, PHRASE_SIZE), PHRASE_SIZE_SCHEMA),
-        WORD_SIZE: scan_table(spark, table_path(store_dir, WORD_SIZE), WORD_SIZE_SCHEMA),
-        WORD_COUNT: scan_table(spark, table_path(store_dir, WORD_COUNT), WORD_COUNT_SCHEMA),
-    }
+    return {name: read_table(spark, store_dir, name) for name in (PHRASE_SIZE, WORD_SIZE, WORD_COUNT)}
 
 
 __all__ = [

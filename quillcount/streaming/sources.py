@@ -139,3 +139,15 @@ def starting_offsets_json(positions_rows: list, topic: str, partitions: list[int
     offsets = {str(p): EARLIEST for p in partitions}
     offsets.update({str(r["partition"]): int(r["next_offset"]) for r in positions_rows if r["topic"] == topic})
     return json.dumps({topic: offsets})
+
+
+def resume_offsets(positions: DataFrame, topic: str) -> str | None:
+    """``startingOffsets`` that continue the stored positions of ``topic``; None without any.
+
+    Partitions are numbered from 0, so those below the greatest stored one
+    exist too and start at their earliest offset.
+    """
+    rows = positions.where(F.col("topic") == topic).collect()
+    if not rows:
+        return None
+    return starting_offsets_json(rows, topic, list(range(max(r["partition"] for r in rows) + 1)))

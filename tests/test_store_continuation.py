@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 from quillcount.plans import batch_job
 from quillcount.session import new_work_dir
-from quillcount.sources.store import WORD_COUNT_SCHEMA, current_version, scan_table, upsert_table, write_table
+from quillcount.sources import changes
+from quillcount.sources.store import WORD_COUNT_SCHEMA, committed_versions, current_version, scan_table, upsert_table, write_table
 from quillcount.streaming import corpus_job as job
-from quillcount.streaming.sources import RECORD_SCHEMA, record_file_stream
+from quillcount.streaming.sources import RECORD_SCHEMA, record_file_stream, resume_offsets
 
 
 def _deliver(spark, folder, first_offset, lines):
@@ -14,10 +19,14 @@ def _deliver(spark, folder, first_offset, lines):
     spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/records")
 
 
+def _word_counts(spark, folder):
+    return {r.word: r["count"] for r in job.read_tables(spark, f"{folder}/tables")[job.WORD_COUNT].collect()}
+
+
 def _catch_up(spark, folder):
     records = record_file_stream(spark, f"{folder}/records/*.parquet")
     job.start_corpus_stream(spark, records, "plays", f"{folder}/tables", f"{folder}/checkpoint", available_now=True).await_termination()
-    return {r.word: r["count"] for r in job.read_tables(spark, f"{folder}/tables")[job.WORD_COUNT].collect()}
+    return _word_counts(spark, folder)
 
 
 def test_stream_adds_to_the_counts_of_a_batch_run(spark):
@@ -49,3 +58,76 @@ def test_an_unfinished_first_write_is_an_empty_table(spark):
         upsert_table(spark, path, rows, "word", WORD_COUNT_SCHEMA)
         assert current_version(spark, path) == 2
         assert [tuple(r) for r in scan_table(spark, path, WORD_COUNT_SCHEMA).collect()] == [("to", 3)]
+
+
+def test_a_failed_write_loses_and_doubles_nothing(spark, monkeypatch):
+    folder = new_work_dir(spark, "failed")
+    _deliver(spark, folder, 0, ["to be"])
+    assert _catch_up(spark, folder) == {"to": 1, "be": 1}
+    _deliver(spark, folder, 1, ["to go"])
+    append = changes.append_changes
+
+    def fail(*args):
+        raise OSError("made-up failure of the store")
+
+    def fail_after_commit(*args):
+        append(*args)
+        fail()
+
+    for broken, counts, position in (
+        (fail, {"to": 1, "be": 1}, 1),
+        (fail_after_commit, {"to": 2, "be": 1, "go": 1}, 2),
+    ):
+        monkeypatch.setattr(changes, "append_changes", broken)
+        with pytest.raises(Exception, match="made-up failure"):
+            _catch_up(spark, folder)
+        # Counts and positions move together or not at all.
+        assert _word_counts(spark, folder) == counts
+        assert [r.next_offset for r in job.stored_positions(spark, f"{folder}/tables").collect()] == [position]
+    monkeypatch.setattr(changes, "append_changes", append)
+    assert _catch_up(spark, folder) == {"to": 2, "be": 1, "go": 1}
+
+
+def test_folding_keeps_every_table_and_removes_superseded_folders(spark):
+    store_dir = new_work_dir(spark, "folded")
+    writer = changes.ChangeWriter(spark, store_dir, fold_every=2)
+    for n in range(1, 8):
+        rows = [("word", "to", n), ("word", f"w{n}", 1), ("phrase", f"to w{n}", 1), ("position", "3/a/b", n)]
+        writer.append(spark.createDataFrame(rows, "kind string, key string, value bigint"))
+        tables = job.read_tables(spark, store_dir)
+        assert {r.word: r["count"] for r in tables[job.WORD_COUNT].collect()} == {"to": n} | {f"w{i}": 1 for i in range(1, n + 1)}
+        assert tables[job.PHRASE_SIZE].count() == n
+        assert [tuple(r) for r in job.stored_positions(spark, store_dir).collect()] == [("a/b", 3, n)]
+    assert committed_versions(spark, f"{store_dir}/changes") == [5, 6, 7]
+    assert committed_versions(spark, f"{store_dir}/word_count") == [2, 3]
+
+
+def test_a_fold_that_stops_half_way_is_repeated(spark, monkeypatch):
+    store_dir = new_work_dir(spark, "half-fold")
+    changes.append_changes(spark, store_dir, spark.createDataFrame([("word", "to", 5)], "kind string, key string, value bigint"))
+
+    def stop(*args):
+        raise OSError("made-up stop before the fold was marked")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(changes.store, "make_folder", stop)
+        with pytest.raises(OSError):
+            changes.fold_changes(spark, store_dir)
+    for _ in range(2):
+        assert [tuple(r) for r in changes.read_table(spark, store_dir, changes.WORD_COUNT).collect()] == [("to", 5)]
+        changes.fold_changes(spark, store_dir)
+
+
+def test_a_batch_run_replaces_counts_that_a_stream_left(spark):
+    folder = new_work_dir(spark, "replaced")
+    _deliver(spark, folder, 0, ["to to", "go"])
+    _catch_up(spark, folder)
+    spark.createDataFrame([("to be",)], "value string").write.text(f"{folder}/plays")
+    batch_job.run_corpus_folder(spark, f"{folder}/plays", f"{folder}/tables")
+    assert _word_counts(spark, folder) == {"to": 1, "be": 1, "go": 1}
+
+
+def test_kafka_offsets_continue_the_stored_positions(spark):
+    positions = spark.createDataFrame([("plays", 2, 7), ("other", 5, 1)], "topic string, partition int, next_offset bigint")
+    assert json.loads(resume_offsets(positions, "plays")) == {"plays": {"0": -2, "1": -2, "2": 7}}
+    assert resume_offsets(positions, "new") is None
