@@ -16,8 +16,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from quillcount.operators import corpus as ops
 from quillcount.operators.running import max_before
 from quillcount.operators.ranking import top_k
-from quillcount.plans.batch_job import tables_as_rows
-from quillcount.plans.corpus_tables import duckdb_lower, duckdb_tokens, duckdb_utf16_length, top_lists_from_items
+from quillcount.plans.batch_job import BATCH_CORPUS_JOB_SQL, run_batch_job, tables_as_rows
+from quillcount.plans.corpus_tables import corpus_lines, count_files, duckdb_lower, duckdb_tokens, duckdb_utf16_length, top_lists_from_items
 from quillcount.plans.store_tables import stored_phrase_sizes, stored_word_counts, stored_word_sizes
 from quillcount.session import new_work_dir
 from quillcount.sources.corpus import read_table, table_path
@@ -86,6 +86,28 @@ def stream_restart_from_offsets(spark: SparkSession, tables_dir: str) -> DataFra
     return tables_as_rows(job.read_tables(spark, _run_corpus_job(spark, tables_dir, resume=True)))
 
 
+def corpus_then_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A batch run over the corpus, then two streaming runs that continue its tables.
+
+    The first stream stops at the committed positions. The second is a new
+    run that takes up from the positions stored with the tables. Returns the
+    three tables and the positions as ``(table_name, key, value)``.
+    """
+    store_dir = new_work_dir(spark, "corpus-then-topic")
+    files = count_files(spark, tables_dir).collect()[0]["files_processed"]
+    run_batch_job(spark, corpus_lines(spark, tables_dir), files, store_dir)
+    records = topic_stream(spark, tables_dir)
+    stops = read_table(spark, tables_dir, "stream_offsets").select("topic", "partition", "next_offset")
+    before = records.join(stops, ["topic", "partition"]).where(F.col("offset") < F.col("next_offset")).drop("next_offset")
+    job.start_corpus_stream(spark, before, PLAY_LINES, store_dir, f"{store_dir}/first-run", available_now=True).await_termination()
+    rest = from_positions(records, job.stored_positions(spark, store_dir))
+    job.start_corpus_stream(spark, rest, PLAY_LINES, store_dir, f"{store_dir}/second-run", available_now=True).await_termination()
+    positions = job.stored_positions(spark, store_dir).select(
+        F.lit("next_offset").alias("table_name"), F.col("partition").cast("string").alias("key"), F.col("next_offset").alias("value")
+    )
+    return tables_as_rows(job.read_tables(spark, store_dir)).unionByName(positions)
+
+
 def stream_phrase_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read_tables(spark, _run_corpus_job(spark, tables_dir))[job.PHRASE_SIZE]
 
@@ -376,3 +398,11 @@ SELECT k.topic, k.partition, c.next_offset,
 FROM keys k LEFT JOIN committed c USING (topic, partition)
 GROUP BY k.topic, k.partition, c.next_offset
 """
+
+CORPUS_THEN_TOPIC_JOB_SQL = f"""
+SELECT table_name, key, (CASE WHEN table_name = 'word_count' THEN sum(value) ELSE max(value) END)::BIGINT AS value
+FROM (SELECT * FROM ({BATCH_CORPUS_JOB_SQL}) UNION ALL SELECT * FROM ({STREAM_CORPUS_JOB_SQL}))
+WHERE table_name <> 'stats' GROUP BY table_name, key
+UNION ALL
+SELECT 'next_offset', partition::VARCHAR, (max("offset") + 1)::BIGINT FROM topic_records WHERE topic = 'play-lines' GROUP BY partition
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("stream_job_seeded_from_store", sq.stream_job_seeded_from_store, sq.STREAM_JOB_SEEDED_FROM_STORE_SQL),
     ("stream_restart_from_offsets", sq.stream_restart_from_offsets, sq.STREAM_RESTART_FROM_OFFSETS_SQL),
     ("stream_daily_word_counts", sq.stream_daily_word_counts, sq.STREAM_DAILY_WORD_COUNTS_SQL),
+    ("corpus_then_topic_job", sq.corpus_then_topic_job, sq.CORPUS_THEN_TOPIC_JOB_SQL),
     ("stream_late_records", sq.stream_late_records, sq.STREAM_LATE_RECORDS_SQL),
     ("stream_backlog_per_partition", sq.stream_backlog_per_partition, sq.STREAM_BACKLOG_PER_PARTITION_SQL),
 ]
