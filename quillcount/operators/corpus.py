@@ -90,8 +90,8 @@ def line_totals(phrases: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def keyed_items(phrases: DataFrame) -> DataFrame:
-    """``(kind, key, count)``: every distinct phrase with its line count and every word with its count.
+def keyed_items(phrases: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(kind, key, count)``, optionally per ``keys``: every distinct phrase with its line count and every word with its count.
 
     Each phrase and its tokens go through one ``posexplode`` of
     ``[phrase, token1, token2, ...]``: position 0 is the phrase, the rest are
@@ -99,22 +99,24 @@ def keyed_items(phrases: DataFrame) -> DataFrame:
     word counts in a single shuffle, and the phrase is never copied onto
     its token rows.
     """
+    keys = list(keys or [])
     exploded = phrases.select(
-        F.posexplode(F.concat(F.array(F.col("phrase")), tokens(F.col("phrase")))).alias("pos", "item")
+        *keys, F.posexplode(F.concat(F.array(F.col("phrase")), tokens(F.col("phrase")))).alias("pos", "item")
     )
     is_phrase = F.col("pos") == 0
     return exploded.select(
+        *keys,
         F.when(is_phrase, F.lit("phrase")).otherwise(F.lit("word")).alias("kind"),
         F.when(is_phrase, F.col("item")).otherwise(to_word(F.col("item"))).alias("key"),
-    ).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("count"))
+    ).groupBy(*keys, "kind", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _list_entry(name: str, value: F.Column) -> F.Column:
     return F.struct(F.lit(name).alias("list"), F.col("key").alias("item"), value.alias("value"))
 
 
-def list_rows(items: DataFrame) -> DataFrame:
-    """``(list, item, value)`` candidates of the three top lists from keyed items.
+def list_rows(items: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(list, item, value)`` candidates of the three top lists from keyed items, optionally per ``keys``.
 
     A phrase is a candidate for the longest phrases (value: size); a word for
     the longest words (size) and the commonest words (count).
@@ -124,4 +126,5 @@ def list_rows(items: DataFrame) -> DataFrame:
     candidates = F.when(F.col("kind") == "phrase", F.array(entry("longest_phrases", size))).otherwise(
         F.array(entry("longest_words", size), entry("common_words", F.col("count").cast("bigint")))
     )
-    return items.select(F.explode(candidates).alias("c")).select("c.list", "c.item", "c.value")
+    keys = list(keys or [])
+    return items.select(*keys, F.explode(candidates).alias("c")).select(*keys, "c.list", "c.item", "c.value")

@@ -59,14 +59,15 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str, keep_empty: bool =
     return ops.word_counts(ops.words(corpus_phrases(spark, tables_dir), keep_empty=keep_empty))
 
 
-def top_lists_from_items(items: DataFrame, k: int) -> DataFrame:
-    """The three top-k lists as ``(list, rank, item, value)`` from keyed items.
+def top_lists_from_items(items: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
+    """The three top-k lists as ``(list, rank, item, value)`` from keyed items, optionally per ``keys``.
 
     All three lists come out of one ``row_number() <= k`` window per list,
     limited inside each task before its small shuffle.
     """
-    ranked = top_k_per_group(ops.list_rows(items), ["list"], [F.desc("value"), F.asc("item")], k)
-    return ranked.select("list", "rank", "item", "value")
+    keys = list(keys or [])
+    ranked = top_k_per_group(ops.list_rows(items, keys), [*keys, "list"], [F.desc("value"), F.asc("item")], k)
+    return ranked.select(*keys, "list", "rank", "item", "value")
 
 
 def top_lists(phrase_sizes: DataFrame, word_counts: DataFrame, k: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from quillcount.functions.text import decode_utf8
 from quillcount.operators import corpus as ops
 from quillcount.operators.running import max_before
 from quillcount.operators.ranking import top_k
@@ -46,6 +47,8 @@ DAILY_WORD_COUNT_SCHEMA = StructType(
     [StructField("day", DateType()), StructField("word", StringType()), StructField("count", LongType())]
 )
 LATE_AFTER_SECONDS = 3600
+#: Offsets are compared with batch ranges in slots of 2^12.
+OFFSET_SLOT_BITS = 12
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,9 +262,41 @@ def micro_batch_top_lists(spark: SparkSession, records: DataFrame, work_dir: str
     return scan_table(spark, f"{work_dir}/lists", BATCH_LISTS_SCHEMA)
 
 
+def recorded_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Records with the ``batch_id`` of the micro-batch that took them; those that none took are left out.
+
+    ``batches`` has an offset range per batch, topic and partition. Ranges and
+    records meet by slots of offsets, so a partition with very many records
+    and batches is spread out, and a record is compared with few ranges.
+    """
+    slots = F.sequence(F.shiftright("from_offset", OFFSET_SLOT_BITS), F.shiftright(F.col("until_offset") - 1, OFFSET_SLOT_BITS))
+    ranges = batches.where("from_offset < until_offset").select(
+        "topic", "partition", "batch_id", "from_offset", "until_offset", F.explode(slots).alias("slot")
+    )
+    met = records.withColumn("slot", F.shiftright("offset", OFFSET_SLOT_BITS)).join(ranges, ["topic", "partition", "slot"])
+    return met.where("offset >= from_offset and offset < until_offset").drop("slot", "from_offset", "until_offset")
+
+
 def stream_micro_batch_top_lists(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Top-5 longest phrases, longest words and commonest words of each micro-batch alone."""
-    return micro_batch_top_lists(spark, topic_stream(spark, tables_dir), new_work_dir(spark, "batch-top-lists"), k)
+    """Top-5 longest phrases, longest words and commonest words of each recorded micro-batch alone.
+
+    The topic is read once as a stream; ``stream_batches`` tells which
+    micro-batch took a record, so a replay gives the lists of the first run.
+    """
+    work = new_work_dir(spark, "batch-top-lists")
+    records = distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES))
+    taken = recorded_batches(records, read_table(spark, tables_dir, "stream_batches"))
+    lines = taken.where(F.col("value").isNotNull()).select("batch_id", decode_utf8(F.col("value")).alias("line"))
+    query = (
+        ops.trim_lines(lines, keys=["batch_id"])
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/phrases")
+    )
+    query.awaitTermination()
+    phrases = spark.read.schema("batch_id bigint, phrase string").parquet(f"{work}/phrases")
+    return top_lists_from_items(ops.keyed_items(phrases, ["batch_id"]), k, ["batch_id"])
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
@@ -296,12 +331,12 @@ records AS (SELECT DISTINCT key, value, topic, partition, "offset", timestamp, t
 """
 
 
-def _record_words_sql(where: str = "") -> str:
+def record_words_sql(where: str = "", topics: str = "topic = 'play-lines'") -> str:
     return f"""
 WITH {_RECORDS_SQL},
 lines AS (
-  SELECT partition, "offset", timestamp, {duckdb_utf8_repair('value')} AS line FROM records
-  WHERE topic = 'play-lines' AND value IS NOT NULL {where}
+  SELECT topic, partition, "offset", timestamp, {duckdb_utf8_repair('value')} AS line FROM records
+  WHERE {topics} AND value IS NOT NULL {where}
 ),
 phrases AS (
   SELECT *, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS phrase
@@ -318,32 +353,32 @@ STREAM_SOURCE_SQL = "WITH " + _RECORDS_SQL + "SELECT * FROM records WHERE topic
 
 STREAM_DEDUP_RECORDS_SQL = "WITH " + _RECORDS_SQL + 'SELECT topic, partition, "offset", key, value, timestamp FROM records'
 
-STREAM_PHRASE_SIZES_SQL = _record_words_sql() + "SELECT phrase, size FROM phrase_sizes"
+STREAM_PHRASE_SIZES_SQL = record_words_sql() + "SELECT phrase, size FROM phrase_sizes"
 
-STREAM_WORD_SIZES_SQL = _record_words_sql() + f"SELECT word, {duckdb_utf16_length('word')} AS size FROM word_counts"
+STREAM_WORD_SIZES_SQL = record_words_sql() + f"SELECT word, {duckdb_utf16_length('word')} AS size FROM word_counts"
 
-STREAM_WORD_COUNTS_SQL = _record_words_sql() + "SELECT word, count FROM word_counts"
+STREAM_WORD_COUNTS_SQL = record_words_sql() + "SELECT word, count FROM word_counts"
 
-STREAM_CORPUS_JOB_SQL = _record_words_sql() + f"""
+STREAM_CORPUS_JOB_SQL = record_words_sql() + f"""
 SELECT 'phrase_size' AS table_name, phrase AS key, size::BIGINT AS value FROM phrase_sizes
 UNION ALL SELECT 'word_size', word, {duckdb_utf16_length('word')}::BIGINT FROM word_counts
 UNION ALL SELECT 'word_count', word, count FROM word_counts
 """
 
-STREAM_CORPUS_STATS_SQL = _record_words_sql() + """
+STREAM_CORPUS_STATS_SQL = record_words_sql() + """
 SELECT (SELECT count(*) FROM lines)::BIGINT AS records,
        (SELECT count(*) FROM phrases)::BIGINT AS processed_lines,
        (SELECT coalesce(sum(len(toks)), 0) FROM phrase_tokens)::BIGINT AS word_count
 """
 
-STREAM_TOP_COMMON_WORDS_SQL = _record_words_sql() + """
+STREAM_TOP_COMMON_WORDS_SQL = record_words_sql() + """
 SELECT (row_number() OVER (ORDER BY count DESC, encode(word)))::INTEGER AS rank, word, count
 FROM word_counts ORDER BY count DESC, encode(word) LIMIT 5
 """
 
 
 def _seeded_sql(where: str) -> str:
-    return _record_words_sql(where) + f"""
+    return record_words_sql(where) + f"""
 , run_rows AS (
   SELECT 'phrase_size' AS table_name, phrase AS key, size::BIGINT AS value FROM phrase_sizes
   UNION ALL SELECT 'word_size', word, {duckdb_utf16_length('word')}::BIGINT FROM word_counts
@@ -371,10 +406,26 @@ RECORD_LINES_SQL = "WITH " + _RECORDS_SQL + f"""
 SELECT partition, "offset", {duckdb_utf8_repair('value')} AS line FROM records WHERE topic = 'play-lines' AND value IS NOT NULL
 """
 
-STREAM_DAILY_WORD_COUNTS_SQL = _record_words_sql() + """
+STREAM_DAILY_WORD_COUNTS_SQL = record_words_sql() + """
 SELECT (timezone('UTC', timestamp))::DATE AS day, word, count(*)::BIGINT AS count FROM words GROUP BY ALL
 """
 
+STREAM_MICRO_BATCH_TOP_LISTS_SQL = record_words_sql() + f"""
+, taken AS (
+  SELECT batch_id, l.partition, l."offset" FROM lines l JOIN stream_batches b
+  ON b.topic = l.topic AND b.partition = l.partition AND l."offset" >= b.from_offset AND l."offset" < b.until_offset
+),
+batch_words AS (SELECT batch_id, word, count(*) AS n FROM words JOIN taken USING (partition, "offset") GROUP BY ALL),
+items AS (
+  SELECT DISTINCT batch_id, 'longest_phrases' AS list, phrase AS item, {duckdb_utf16_length('phrase')}::BIGINT AS value
+  FROM phrases JOIN taken USING (partition, "offset")
+  UNION ALL SELECT batch_id, 'longest_words', word, {duckdb_utf16_length('word')} FROM batch_words
+  UNION ALL SELECT batch_id, 'common_words', word, n FROM batch_words
+)
+SELECT batch_id, list, (row_number() OVER (PARTITION BY batch_id, list ORDER BY value DESC, encode(item)))::INTEGER AS rank, item, value
+FROM items QUALIFY rank <= 5
+"""
+
 STREAM_LATE_RECORDS_SQL = "WITH " + _RECORDS_SQL + """
 , keyed AS (SELECT DISTINCT topic, partition, "offset", epoch_us(timestamp) AS ts FROM records),
 prev AS (

@@ -114,7 +114,7 @@ def test_micro_batch_top_lists(spark, odd_dir):
     from quillcount.operators.corpus import keyed_items, trim_lines
     from quillcount.plans.corpus_tables import top_lists_from_items
 
-    out = sq.stream_micro_batch_top_lists(spark, odd_dir)
+    out = sq.micro_batch_top_lists(spark, sq.topic_stream(spark, odd_dir), new_work_dir(spark, "whole-dump"))
     whole = top_lists_from_items(keyed_items(trim_lines(sq.record_lines(spark, odd_dir).select("line"), keys=[])), 5)
     assert sorted(out.drop("batch_id").collect()) == sorted(whole.collect())
 
