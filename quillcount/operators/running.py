@@ -26,16 +26,24 @@ from pyspark.sql import functions as F
 BUCKET_WIDTH = 4096
 
 
-def max_before(df: DataFrame, group: list[str], order: str, value: str, out: str, width: int = BUCKET_WIDTH) -> DataFrame:
+def max_before(
+    df: DataFrame, group: list[str], order: str, value: str, out: str, width: int = BUCKET_WIDTH, drop_copies: bool = False
+) -> DataFrame:
     """Add ``out``: the greatest non-null ``value`` of rows earlier in ``order`` within ``group``.
 
-    ``order`` values are integers, unique within a group.
+    ``order`` values are integers, unique within a group. With
+    ``drop_copies`` rows may be repeated exactly: copies go in the same shuffle
+    that brings each bucket together.
     """
-    base = df.withColumn("_b1", F.floor(F.col(order) / width)).withColumn("_b2", F.floor(F.col("_b1") / width))
+    base = df.withColumn("_b1", F.floor(F.col(order) / width))
+    if drop_copies:
+        base = base.repartition(*group, "_b1").distinct()
+    base = base.withColumn("_b2", F.floor(F.col("_b1") / width))
     before = Window.partitionBy(*group, "_b1").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = base.withColumn("_local", F.max(value).over(before))
 
-    buckets = base.groupBy(*group, "_b2", "_b1").agg(F.max(value).alias("_m1"))
+    # Counting the rows keeps both uses of them alike, so that Spark shuffles them once.
+    buckets = base.groupBy(*group, "_b2", "_b1").agg(F.max(value).alias("_m1"), F.count(F.lit(1)).alias("_n")).where("_n > 0").drop("_n")
     in_b2 = Window.partitionBy(*group, "_b2").orderBy("_b1").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_p1", F.max("_m1").over(in_b2))
 
@@ -43,6 +51,7 @@ def max_before(df: DataFrame, group: list[str], order: str, value: str, out: str
     in_group = Window.partitionBy(*group).orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
     supers = supers.withColumn("_p2", F.max("_m2").over(in_group)).select(*group, "_b2", "_p2")
 
-    carry = buckets.join(supers, [*group, "_b2"]).select(*group, "_b1", F.greatest("_p1", "_p2").alias("_carry"))
+    # Every bucket has its super-bucket. An inner join would filter one side's scan for nulls and so part it from the other.
+    carry = buckets.join(supers, [*group, "_b2"], "left").select(*group, "_b1", F.greatest("_p1", "_p2").alias("_carry"))
     joined = rows.join(carry, [*group, "_b1"], "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_b1", "_b2", "_local", "_carry")

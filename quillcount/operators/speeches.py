@@ -46,14 +46,14 @@ def spoken(line: Column) -> Column:
 def speaker_lines(lines: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     """Speech openings and spoken lines, each with its speaker.
 
-    ``lines`` is ``(file_path, line_no, line)`` with each line once. Returns
+    ``lines`` is ``(file_path, line_no, line)``; a repeated line counts once. Returns
     ``(file_path, line_no, speaker, opening, phrase)``: ``opening`` rows are
     the speech openings, the others the spoken lines inside a speech (lines
     outside any speech are left out). Only event and spoken lines take part
     in the running maximum.
     """
     marked = speech_events(lines).where(F.col("event").isNotNull() | spoken(F.col("line")))
-    with_latest = max_before(marked, ["file_path"], "line_no", "event", "latest", width)
+    with_latest = max_before(marked, ["file_path"], "line_no", "event", "latest", width, drop_copies=True)
     opening = F.coalesce(F.col("event.opens"), F.lit(False))
     attributed = F.col("event").isNull() & F.col("latest").isNotNull() & F.col("latest.opens")
     return with_latest.where(opening | attributed).select(

@@ -13,7 +13,7 @@ from quillcount.plans.corpus_tables import corpus_lines, duckdb_lower, duckdb_to
 
 def speaker_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per speaker: speeches opened and spoken lines attributed, in one aggregation."""
-    rows = speaker_lines(corpus_lines(spark, tables_dir))
+    rows = speaker_lines(corpus_lines(spark, tables_dir, dedup=False))
     return rows.groupBy("speaker").agg(
         F.count(F.when(F.col("opening"), 1)).cast("bigint").alias("speeches"),
         F.count(F.when(~F.col("opening"), 1)).cast("bigint").alias("lines"),
@@ -22,7 +22,7 @@ def speaker_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speaker_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per speaker over the lines the markup attributes."""
-    spoken = speaker_lines(corpus_lines(spark, tables_dir)).where(~F.col("opening"))
+    spoken = speaker_lines(corpus_lines(spark, tables_dir, dedup=False)).where(~F.col("opening"))
     return ops.word_counts(ops.words(spoken, keys=["speaker"]), keys=["speaker"])
 
 

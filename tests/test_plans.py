@@ -8,6 +8,7 @@ import re
 
 from quillcount.plans import corpus_tables as q
 from quillcount.plans import documents as dq
+from quillcount.plans import speakers
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -61,6 +62,15 @@ def test_set_valued_queries_skip_the_line_shuffle(spark, small_dir):
         assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
 
 
+def test_speakers_shuffle_the_text_once(spark, small_dir):
+    df = speakers.speaker_line_counts(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The scan below the second use of the lines is not run: its shuffle is the first one's.
+    assert plan.count("ReusedExchange") >= 1
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_top_k_edges(spark):
     from pyspark.sql import functions as F
 
