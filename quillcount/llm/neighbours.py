@@ -65,8 +65,10 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
     of neighbours find each other; all keep their best. Only pairs with a new
     neighbour meet again, and passes end when few neighbours change.
     """
-    n = points.count()
-    group = lambda k: F.xxhash64("part", F.lit(k), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(max(1, n // 40))))
+    n, parts = points.agg(F.count("*"), F.count_distinct("part")).first()
+    # Groups lie within a part, so a part's size sets how many it has.
+    groups = max(1, n // max(1, parts) // 40)
+    group = lambda k: F.xxhash64("part", F.lit(k), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(groups)))
     first = points.select("id", "vector", F.lit(True).alias("new"), F.explode(F.array(*[group(k) for k in range(2)])).alias("at"))
     graph = introduce(first, DEGREE // 2).groupBy("node", "other").agg(F.max("score").alias("score"))
     graph = stored(_top(graph, "node", [F.desc("score"), "other"], DEGREE).withColumn("new", F.lit(True)), "graph")

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from quillcount.llm import bpe
+from quillcount.llm import bpe, neighbours
 from quillcount.llm.chat import conversation_digests, escape, format_conversations, read_windows, unescape
 from quillcount.llm.lattice import group_near_vectors
 from quillcount.llm.neighbours import nearest_neighbours
@@ -76,6 +76,17 @@ def test_neighbours_have_high_recall(vectors):
     assert nearest_neighbours(vectors.where("vec_id >= 900"), vectors).collect() == []
 
 
+def test_neighbours_have_high_recall_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 400)
+    every = np.float32(np.random.default_rng(11).normal(size=(24_000, 12))).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(every)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, table.where("vec_id % 400 = 0"), k=10).collect()}
+    score = every[::400] @ every.T
+    score[np.arange(60), np.arange(0, 24_000, 400)] = -np.inf
+    best = {(q * 400, int(i)) for q, row in enumerate(score) for i in np.argsort(-row)[:10]}
+    assert len(found & best) >= 0.98 * len(best)
+
+
 def test_tokens_equal_the_public_library(spark, vocabulary):
     rng = random.Random(3)
     texts = ["".join(rng.choice("abeéßth in g漢='sre.12½aaaa😀\n\t\x1c\x85\xa0") for _ in range(rng.randint(0, 90))) for _ in range(800)]
