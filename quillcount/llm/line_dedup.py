@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.work import id_or_last, stored
+from quillcount.llm.work import LAST_ID, id_or_last, stored
 from quillcount.session import new_work_dir
 from quillcount.sources.corpus import read_table
 
@@ -99,6 +99,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     )
     keyed = lines.where("_k1 is not null")
     cuts = sorted(set(keyed.approxQuantile("_id", [i / batches for i in range(1, batches)], 0.01)))
+    # Quantiles are doubles, and the largest ids round up past the range of a long. No id lies above such a cut.
+    cuts = [cut for cut in cuts if cut < LAST_ID]
     seen, low = LineRuns(spark), None
     for high in [*cuts, None]:
         part = keyed if low is None else keyed.where(F.col("_id") > F.lit(int(low)))

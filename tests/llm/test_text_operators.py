@@ -149,3 +149,9 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     none = table.where(F.lit(False)).withColumn("source", F.lit("s"))
     for result in (drop_repeated_lines(none), remove_repeated_passages(none), group_near_copies(none), mix_sources(none, cycled_weights(none))):
         assert result.collect() == []
+
+
+def test_lines_with_mostly_missing_ids(spark):
+    rows = [(1, "a line held twice"), (None, "a line held twice\nand one held once")] + [(None, f"line number {i}") for i in range(8)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == sorted(["a line held twice", "and one held once", *(f"line number {i}" for i in range(8))])
