@@ -16,7 +16,7 @@ from quillcount.llm.line_dedup import drop_repeated_lines
 from quillcount.llm.mixing import cycled_weights, mix_sources, repeat_rows
 from quillcount.llm.quality import quality_scorer
 from quillcount.llm.simhash import group_near_copies
-from quillcount.llm.work import stored
+from quillcount.llm.work import id_or_last, stored
 from quillcount.sources.corpus import read_table
 
 
@@ -34,9 +34,12 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = group_near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies; those without an id come last."""
+    # Ids may be missing or repeat, so rows are told apart by a number of their own.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = group_near_copies(rows, id_col="_row").join(rows.select("_row", id_or_last("doc_id").alias("_id")), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("_first")).select("_first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -171,13 +171,15 @@ def group_near_copies(
     id reachable over links. Documents of one fingerprint are one entry in the
     search, so exact copies cost nothing there. Null and empty texts have
     fingerprint 0 and link like others. Rows that share an id keep their own
-    fingerprints; a null id counts as the largest id. An empty table gives an
+    fingerprints and groups; a null id counts as the largest id. An empty table gives an
     empty result.
     """
     marked = stored(docs.select(id_or_last(id_col).alias(id_col), fingerprints(F.col(text_col), shingle).alias("fp")), "fingerprints")
-    prints = stored(marked.groupBy("fp").agg(F.min(id_col).alias("id")), "distinct-fingerprints")
-    groups = connected_components(near_fingerprints(prints, distance))
-    of = prints.join(groups, F.col("id") == F.col("node"), "left").select("fp", F.coalesce("component", "id").alias("component_id"))
+    prints = stored(marked.groupBy("fp").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
+    # Links run between fingerprints, since different ones may have the same first id.
+    groups = connected_components(near_fingerprints(prints.select("fp", F.col("fp").alias("id")), distance))
+    nodes = prints.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
+    of = nodes.join(nodes.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("fp", "component_id")
     return marked.join(of, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from quillcount.llm.line_dedup import drop_repeated_lines
 from quillcount.llm.mixing import cycled_weights, mix_sources, repeat_rows
 from quillcount.llm.passages import remove_repeated_passages
@@ -155,3 +156,14 @@ def test_lines_with_mostly_missing_ids(spark):
     rows = [(1, "a line held twice"), (None, "a line held twice\nand one held once")] + [(None, f"line number {i}") for i in range(8)]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.text for r in got) == sorted(["a line held twice", "and one held once", *(f"line number {i}" for i in range(8))])
+
+
+def test_near_copies_without_ids_stay_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(None, t) for t in texts] + [(None, texts[0]), (2, texts[1]), (1, texts[2]), (3, texts[3]), (3, texts[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.fingerprint, r.component_id) for r in group_near_copies(table).collect()}
+    last = (1 << 63) - 1
+    assert found == {(f"{brute_fingerprint(t):016x}", i) for t, i in zip(texts, (last, 2, 1, 3, 3), strict=True)}
+    kept = [tuple(r) for r in keep_one_of_near_copies(spark, table, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == list(zip((None, 2, 1, 3, 3), texts, strict=True))
