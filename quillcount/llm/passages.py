@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +136,45 @@ def count_windows(docs: DataFrame, window: int, max_bits: int) -> Sketch:
     return Sketch(bits, {row.slice: bytes(row.cells) for row in merged.toLocalIterator()})
 
 
+def _candidates(batches: Iterator[pa.RecordBatch], window: int, sketch: Sketch) -> Iterator[pa.RecordBatch]:
+    """The windows of each text that may occur more than once, with the columns ``_id`` and ``_row`` of the text."""
+    for batch in batches:
+        for part, block in text_slices(batch):
+            words, first = hash_words(block)
+            starts, marks = window_marks(words, first, window)
+            starts = starts[sketch.repeated(marks)]
+            text = np.searchsorted(first, starts, "right") - 1
+            owner = [part.column(c).to_numpy(zero_copy_only=False)[text] for c in (0, 1)]
+            keys = [hash_windows(words, window, which)[starts].view(np.int64) for which in (1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, *owner)], ["k1", "k2", "_id", "_row"])
+
+
+def own_windows(texts: DataFrame, shared: DataFrame, window: int, sketch: Broadcast) -> DataFrame:
+    """``(_id, _row, _own)``: the repeated windows that each of ``texts(_id, _row, text)`` keeps, as no smaller id has them.
+
+    ``_row`` is 0, but tells texts apart under the ids in ``shared``; if there
+    are none, the result goes without it. Under a shared id a text gets only
+    windows that it holds itself, so no list outgrows its text, however many
+    texts have the id.
+    """
+    found = lambda rows: rows.mapInArrow(lambda b: _candidates(b, window, sketch.value), "k1 long, k2 long, _id long, _row long")
+    first = found(texts).groupBy("k1", "k2").agg(F.min("_id").alias("_id"))
+    if not shared.limit(1).count():
+        return first.groupBy("_id").agg(F.collect_list("k1").alias("_own"))
+    first = stored(first, "first-holders")
+    held = found(texts.where("_row <> 0")).join(first.join(shared, "_id", "left_semi"), ["k1", "k2", "_id"])
+    alone = first.join(shared, "_id", "left_anti").select("_id", F.lit(0).cast("long").alias("_row"), "k1")
+    return alone.union(held.select("_id", "_row", "k1").distinct()).groupBy("_id", "_row").agg(F.collect_list("k1").alias("_own"))
+
+
+def with_row_keys(rows: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``_row``, and the ids ``_id`` that stand with different texts; only there ``_row`` is not 0."""
+    texts = rows.select("_id", F.xxhash64(text_col).alias("_row")).groupBy("_id").agg(F.min("_row").alias("low"), F.max("_row").alias("high"))
+    shared = stored(texts.where("low <> high").select("_id"), "shared-ids")
+    marked = rows.join(shared.withColumn("_shared", F.lit(True)), "_id", "left")
+    return marked.withColumn("_row", F.when(F.col("_shared"), F.xxhash64(text_col)).otherwise(F.lit(0))).drop("_shared"), shared
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, max_bits: int = 30, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -144,9 +184,9 @@ def remove_repeated_passages(
     of one text; all windows are judged on the texts as they come. A count-min
     sketch first tells which windows may occur more than once. Only those are
     grouped, exactly, on 128-bit keys, which gives each its first document;
-    the other documents drop it. The answer goes back by document, one entry
-    for each distinct window, so a passage held by very many documents makes
-    no large group.
+    the other documents drop it. The answer goes back by text, one entry for
+    each distinct window it holds, so neither a passage held by very many
+    documents nor an id that very many rows share makes a large group.
 
     ``text_col`` becomes the kept words joined by one space, and ``n_words``
     and ``n_removed`` are added (columns of these names are replaced). Null
@@ -155,22 +195,11 @@ def remove_repeated_passages(
     last. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(id_or_last(id_col).alias("_id"), F.col(text_col).alias("text"))
-    sketch = spark.sparkContext.broadcast(count_windows(texts, window, max_bits))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, block in text_slices(batch):
-                words, first = hash_words(block)
-                starts, marks = window_marks(words, first, window)
-                starts = starts[sketch.value.repeated(marks)]
-                text = np.searchsorted(first, starts, "right") - 1
-                ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-                keys = [hash_windows(words, window, which)[starts].view(np.int64) for which in (1, 2)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, ids)], ["k1", "k2", "_id"])
-
-    repeated = texts.mapInArrow(candidates, "k1 long, k2 long, _id long")
-    owned = repeated.groupBy("k1", "k2").agg(F.min("_id").alias("_id")).groupBy("_id").agg(F.collect_list("k1").alias("_own"))
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    rows, shared = with_row_keys(docs.select(*names, id_or_last(id_col).alias("_id")), text_col)
+    texts = rows.select("_id", "_row", F.col(text_col).alias("text"))
+    sketch = spark.sparkContext.broadcast(count_windows(docs.select(F.col(text_col).alias("text")), window, max_bits))
+    owned = own_windows(texts, shared, window, sketch)
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def cleaned(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -203,8 +232,7 @@ def remove_repeated_passages(
                 [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(cut, pa.int64())], ["text", "n_words", "n_removed"]
             )
 
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    rows = docs.select(*names, id_or_last(id_col).alias("_id")).join(owned.hint("shuffle_hash"), "_id", "left")
+    rows = rows.join(owned.hint("shuffle_hash"), [c for c in ("_id", "_row") if c in owned.columns], "left")
     rows = rows.withColumn("_clean", cleaned(text_col, "_own"))
     return rows.select(
         *[(F.col("_clean.text").alias(c) if c == text_col else F.col(c)) for c in names], "_clean.n_words", "_clean.n_removed"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_of_near_copies
 from quillcount.llm.line_dedup import drop_repeated_lines
 from quillcount.llm.mixing import cycled_weights, mix_sources, repeat_rows
-from quillcount.llm.passages import remove_repeated_passages
+from quillcount.llm.passages import count_windows, own_windows, remove_repeated_passages, with_row_keys
 from quillcount.llm.simhash import group_near_copies
 
 SPACE = " \t\n\x0b\f\r"
@@ -167,3 +167,25 @@ def test_near_copies_without_ids_stay_apart(spark):
     assert found == {(f"{brute_fingerprint(t):016x}", i) for t, i in zip(texts, (last, 2, 1, 3, 3), strict=True)}
     kept = [tuple(r) for r in keep_one_of_near_copies(spark, table, "").collect()]
     assert sorted(kept, key=lambda r: r[1]) == list(zip((None, 2, 1, 3, 3), texts, strict=True))
+
+
+def test_texts_without_ids_get_only_their_own_windows(spark):
+    copied, twice = [[f"{name}{i}" for i in range(70)] for name in ("copied", "twice")]
+    texts = [" ".join([f"start{i}", *twice, f"middle{i}", *(copied if i % 2 else [])]) for i in range(30)]
+    rows = [(1, " ".join(copied)), (2, " ".join(copied))] + [(i, t) for t in texts for i in (None, 5)] + [(None, f"{i} " * 60) for i in range(30)] * 2
+    table = spark.createDataFrame(rows, "_id long, text string").fillna({"_id": 9})
+    keyed, shared = with_row_keys(table, "text")
+    sketch = spark.sparkContext.broadcast(count_windows(table, 50, 30))
+    lists = own_windows(keyed.select("_id", "_row", "text"), shared, 50, sketch).collect()
+    longest = max(len(t.split()) for _, t in rows)
+    assert {r._id for r in lists} == {1, 5, 9} and max(len(r._own) for r in lists) <= longest - 49
+    first, want = {}, []
+    for i, text in sorted(rows, key=lambda r: r[0] or 9):
+        words = text.split()
+        gone = [False] * len(words)
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), i) != i:
+                gone[at : at + 50] = [True] * 50
+        want.append((i or 9, " ".join(w for w, g in zip(words, gone, strict=True) if not g), sum(gone)))
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 9, r.text, r.n_removed) for r in got) == sorted(want)
