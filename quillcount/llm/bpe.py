@@ -12,14 +12,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillcount.llm.work import text_slices
 from quillcount.sources.corpus import read_table
 
 #: Pre-tokens: nothing merges across their borders.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-#: Words a task remembers between batches.
-REMEMBERED = 300_000
-BLOCK_CHARS = 3_000_000
+#: A task remembers the ids of words of up to so many characters, in all up to so many characters.
+LONGEST_REMEMBERED, REMEMBERED_CHARS = 40, 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -175,6 +176,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.pieces = regex.compile(PATTERN)
         #: A space before anything but white space always begins a pre-token; others may not.
         self.unsafe = regex.compile(r" (?=\s|$)")
@@ -207,10 +209,18 @@ class Encoder:
         return out + self._encode(block)
 
     def _encode(self, block: list[list[str]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
+        if self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
-        self.learn(set().union(*block).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in block]
+            self.known_chars = 0
+        new = set().union(*block).difference(self.known)
+        self.learn(new)
+        out = [b"".join(map(self.known.__getitem__, words)) for words in block]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+            else:
+                self.known_chars += len(word)
+        return out
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -218,6 +228,25 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary(read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def encode_column(column: pa.Array, encoder: Encoder) -> pa.Array:
+    """The token ids of each text of a column, read in slices so that few texts are held as Python strings."""
+    parts = []
+    for _, texts in text_slices(pa.record_batch([column], ["text"])):
+        packed = encoder.encode([t.decode() for t in texts])
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def decode_column(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that each row's token ids stand for; none for null."""
+    out = []
+    for row in range(len(column)):
+        values = column.slice(row, 1).flatten()
+        out.append(b"".join(map(vocabulary.tokens.__getitem__, values.to_numpy(zero_copy_only=False).tolist())))
+    return pa.array(out, pa.binary())
+
+
 def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text as an array; none for a null or empty text."""
     holder = SparkSession.active().sparkContext.broadcast(vocabulary)
@@ -226,9 +255,7 @@ def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(holder.value)
         for column in columns:
-            packed = encoder.encode([t or "" for t in column.to_pylist()])
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield encode_column(column, encoder)
 
     return encode(text)
 
@@ -239,17 +266,26 @@ def decoded_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = holder.value.tokens
         for column in columns:
-            out = []
-            for row in range(len(column)):
-                values = column.slice(row, 1).flatten()
-                out.append(b"".join(map(tokens.__getitem__, values.to_numpy(zero_copy_only=False).tolist())))
-            yield pa.array(out, pa.binary())
+            yield decode_column(column, holder.value)
 
     return decode(ids)
 
 
+def ids_and_bytes(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A text's token ids and the bytes decoded from them, by one Python worker rather than two in a row."""
+    holder = SparkSession.active().sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(holder.value)
+        for column in columns:
+            ids = encode_column(column, encoder)
+            yield pa.StructArray.from_arrays([ids, decode_column(ids, holder.value)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """The table with ``ids`` (the text's token ids) in place of its text.
 
@@ -264,11 +300,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
 def round_trip_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and of the bytes decoded from them."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    coded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    return coded.withColumn("decoded", decoded_bytes("ids", vocabulary)).select(
+    coded = ids_and_bytes("text", load_vocabulary(tokenizer_dir))
+    return read_table(spark, tables_dir, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
