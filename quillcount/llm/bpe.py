@@ -19,8 +19,9 @@ from quillcount.sources.corpus import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: A task remembers the ids of words of up to so many characters, in all up to so many characters.
-LONGEST_REMEMBERED, REMEMBERED_CHARS = 40, 2_000_000
-BLOCK_CHARS = 1_000_000
+LONGEST_REMEMBERED, REMEMBERED_CHARS = 40, 6_000_000
+#: Texts are encoded together in blocks of about so many characters or bytes.
+BLOCK = 1 << 22
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -203,7 +204,7 @@ class Encoder:
         for text in texts:
             block.append(self.words(text))
             size += len(text)
-            if size >= BLOCK_CHARS:
+            if size >= BLOCK:
                 out += self._encode(block)
                 block, size = [], 0
         return out + self._encode(block)
@@ -231,7 +232,7 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def encode_column(column: pa.Array, encoder: Encoder) -> pa.Array:
     """The token ids of each text of a column, read in slices so that few texts are held as Python strings."""
     parts = []
-    for _, texts in text_slices(pa.record_batch([column], ["text"])):
+    for _, texts in text_slices(pa.record_batch([column], ["text"]), max_bytes=BLOCK):
         packed = encoder.encode([t.decode() for t in texts])
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
         parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))))
