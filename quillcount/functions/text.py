@@ -144,6 +144,11 @@ def to_word(token: Column) -> Column:
     return F.when(ascii_only, F.lower(token)).otherwise(unicode_lower)
 
 
+def plain_words(text: Column) -> Column:
+    """Array of the text's non-empty words, in order."""
+    return F.transform(tokens(text, keep_empty=False), to_word)
+
+
 def split_text_lines(text: Column) -> Column:
     """Array of the lines of a text, split at CRLF, CR or LF.
 

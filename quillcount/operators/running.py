@@ -55,3 +55,18 @@ def max_before(
     carry = buckets.join(supers, [*group, "_b2"], "left").select(*group, "_b1", F.greatest("_p1", "_p2").alias("_carry"))
     joined = rows.join(carry, [*group, "_b1"], "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_b1", "_b2", "_local", "_carry")
+
+
+def sum_before(df: DataFrame, group: list[str], order: str, value: str, out: str, width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows earlier in ``order`` within ``group``, 0 for the first.
+
+    ``order`` values are integers, unique within a group. One window adds up
+    within buckets of ``width`` order values, another over the buckets' sums.
+    """
+    base = df.withColumn("_b", F.floor(F.col(order) / width))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = base.groupBy(*group, "_b").agg(F.sum(value).alias("_s")).select(
+        *group, "_b", F.coalesce(F.sum("_s").over(earlier(*group).orderBy("_b")), F.lit(0)).alias("_carry")
+    )
+    local = F.coalesce(F.sum(value).over(earlier(*group, "_b").orderBy(order)), F.lit(0))
+    return base.withColumn("_local", local).join(buckets, [*group, "_b"]).withColumn(out, F.col("_local") + F.col("_carry")).drop("_b", "_local", "_carry")
