@@ -50,7 +50,7 @@ def _count_files(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def passage_names(blocks: DataFrame, shortest: int) -> DataFrame:
-    """``(level, file, place, name, files)`` of every shared passage of ``shortest * 2**level`` words."""
+    """``(size, file, place, name, files)`` of every shared passage of ``shortest``, twice, four times ... as many words."""
     after = blocks.select("file", (F.col("block") - 1).alias("block"), F.slice("words", 1, shortest - 1).alias("after"))
     words = F.concat("words", F.coalesce("after", F.array().cast("array<string>")))
     runs = blocks.join(after, ["file", "block"], "left").select("file", "block", words.alias("words")).where(F.size("words") >= shortest)
@@ -58,37 +58,36 @@ def passage_names(blocks: DataFrame, shortest: int) -> DataFrame:
     level = runs.select("file", "block", F.posexplode(names).alias("at", "name")).select(
         "file", (F.col("block") * BLOCK_WORDS + F.col("at")).alias("place"), "name"
     )
-    number, size, found = 0, shortest, None
+    size, found = shortest, None
     while True:
-        level = written(_count_files(level, ["name"]).select(F.lit(number).alias("level"), "file", "place", "name", "files"), "passage-names")
+        level = written(_count_files(level, ["name"]).select(F.lit(size).alias("size"), "file", "place", "name", "files"), "passage-names")
         if found is not None and level.isEmpty():
             return found
         found = level if found is None else found.unionByName(level)
         second = level.select("file", (F.col("place") - size).alias("place"), F.col("name").alias("second"))
         level = level.join(second, ["file", "place"]).select("file", "place", _name(F.concat("name", "second")).alias("name"))
-        number, size = number + 1, size * 2
+        size *= 2
 
 
-def possible_starts(names: DataFrame) -> DataFrame:
+def possible_starts(names: DataFrame, shortest: int) -> DataFrame:
     """``(file, place, left)`` where a maximal passage may begin; ``left`` names what begins one word earlier, if shared."""
-    first = names.where("level = 0").select("file", "place", "name")
+    first = names.where(F.col("size") == shortest).select("file", "place", "name")
     left = first.select("file", (F.col("place") + 1).alias("place"), F.col("name").alias("left"))
     starts = first.join(left, ["file", "place"], "left")
     alike = starts.groupBy("name").agg(F.min("left").alias("least"), F.max("left").alias("most"), (F.count("left") < F.count("*")).alias("some_alone"))
     return starts.join(alike.where("some_alone or least <> most").select("name"), "name").select("file", "place", "left")
 
 
-def right_ends(names: DataFrame, starts: DataFrame, shortest: int) -> DataFrame:
+def right_ends(names: DataFrame, starts: DataFrame) -> DataFrame:
     """``(file, place, left, low, name, files)``: passages of ``low`` words that lose files however they go on.
 
     Each row of the search is a start and two lengths, with the number of
     files at both. While any copy of the shorter passage loses files before
     the longer length, all its copies are tried at the length halfway.
     """
-    longer = names.select((F.col("level") - 1).alias("level"), "file", "place", F.col("files").alias("high_files"))
-    low = F.lit(shortest) * F.shiftleft(F.lit(1), F.col("level"))
-    rows = starts.join(names, ["file", "place"]).join(longer, ["level", "file", "place"], "left").select(
-        "file", "place", "left", "level", F.col("name").alias("head"), low.alias("low"), (2 * low).alias("high"), "name", "files",
+    longer = names.select((F.col("size") / 2).cast("int").alias("size"), "file", "place", F.col("files").alias("high_files"))
+    rows = starts.join(names, ["file", "place"]).join(longer, ["size", "file", "place"], "left").select(
+        "file", "place", "left", "size", F.col("name").alias("head"), F.col("size").alias("low"), (2 * F.col("size")).alias("high"), "name", "files",
         F.coalesce("high_files", F.lit(1)).alias("high_files"),
     )
     ends = None
@@ -100,11 +99,10 @@ def right_ends(names: DataFrame, starts: DataFrame, shortest: int) -> DataFrame:
         losing = rows.join(copies, ["low", "high", "name"]).where("fewest < files")
         found = losing.where("high = low + 1 and most < files").select("file", "place", "left", "low", "name", "files")
         ends = found if ends is None else ends.unionByName(found)
-        # The passage halfway is named by two of this level: one from its start and one up to its end.
+        # The passage halfway is named by two of this size: one from its start and one up to its end.
         half = losing.where("high > low + 1").withColumn("middle", F.floor((F.col("low") + F.col("high")) / 2).cast("int"))
-        size = F.lit(shortest) * F.shiftleft(F.lit(1), F.col("level"))
-        tail = names.select("level", "file", F.col("place").alias("tail_place"), F.col("name").alias("tail"))
-        half = half.withColumn("tail_place", F.col("place") + F.col("middle") - size).join(tail, ["level", "file", "tail_place"], "left")
+        tail = names.select("size", "file", F.col("place").alias("tail_place"), F.col("name").alias("tail"))
+        half = half.withColumn("tail_place", F.col("place") + F.col("middle") - F.col("size")).join(tail, ["size", "file", "tail_place"], "left")
         half = half.withColumn("middle_name", _name(F.concat("head", "tail")))
         counts = half.where("tail is not null").groupBy("middle", "middle_name").agg(F.countDistinct("file").alias("middle_files"))
         half = half.join(counts, ["middle", "middle_name"], "left").withColumn("middle_files", F.coalesce("middle_files", F.lit(1)))
@@ -112,8 +110,8 @@ def right_ends(names: DataFrame, starts: DataFrame, shortest: int) -> DataFrame:
             F.col(low).alias("low"), F.col(high).alias("high"), F.col(name).alias("name"), F.col(files).alias("files"), F.col(high_files).alias("high_files")
         )
         parts = F.array(part("low", "middle", "name", "files", "middle_files"), part("middle", "high", "middle_name", "middle_files", "high_files"))
-        rows = half.select("file", "place", "left", "level", "head", F.explode(parts).alias("part")).select(
-            "file", "place", "left", "level", "head", "part.*"
+        rows = half.select("file", "place", "left", "size", "head", F.explode(parts).alias("part")).select(
+            "file", "place", "left", "size", "head", "part.*"
         ).where("files > 1")
 
 
@@ -138,7 +136,7 @@ def shared_passages(phrases: DataFrame, shortest: int = 12) -> DataFrame:
     """
     blocks = written(text_blocks(phrases), "text-blocks")
     names = passage_names(blocks, shortest)
-    ends = right_ends(names, written(possible_starts(names), "passage-starts"), shortest)
+    ends = right_ends(names, written(possible_starts(names, shortest), "passage-starts"))
     # What goes on alike to the left in as many files is part of a longer passage.
     by_left = ends.groupBy("low", "name", "left").agg(
         F.when(F.col("left").isNull(), 1).otherwise(F.countDistinct("file")).alias("left_files"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillcount.operators import centrality
 from quillcount.operators import corpus as ops
 from quillcount.operators.ranking import top_k_per_group
 from quillcount.operators.speeches import speaker_lines
@@ -37,6 +38,12 @@ def speaker_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return ranked.select("speaker", "rank", "word", "count")
 
 
+def speaker_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who answers others, who is answered, and how central each speaker is to the talk."""
+    rows = speaker_lines(corpus_lines(spark, tables_dir, dedup=False))
+    return centrality.speaker_centrality(rows.where("opening").select("file_path", "line_no", "speaker"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _SPEAKER_CTES_SQL = f"""
@@ -94,3 +101,11 @@ SELECT speaker, rank::INTEGER AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY speaker ORDER BY count DESC, encode(word)) AS rank FROM counts
 ) WHERE rank <= 5
 """
+
+#: How often each speaker answers another; the scores solve a linear system and have no statement.
+SPEAKER_ANSWERS_SQL = _SPEAKER_CTES_SQL + """
+, speeches AS (
+  SELECT opener AS speaker, lag(opener) OVER (PARTITION BY file_path ORDER BY line_no) AS answered FROM marked WHERE opener <> ''
+)
+SELECT speaker, answered, count(*)::BIGINT AS count FROM speeches WHERE answered <> speaker GROUP BY ALL
+"""
