@@ -57,10 +57,13 @@ def token_pattern(delimiters: Sequence[str] = DELIMITERS, keep_empty: bool = Tru
     alternatives = [_class(delimiters, negate=True) + "+"]
     if keep_empty:
         alternatives.append(r"\A\z")
+        empty = []
         for k in range(1, len(delimiters) + 1):
             outside = _class(delimiters[:k], negate=True)
             same = _literal(delimiters[k - 1])
-            alternatives.append("(?<!" + outside + ")(?=" + same + "(?:" + same + "|" + outside + "))")
+            empty.append("(?<!" + outside + ")(?=" + same + "(?:" + same + "|" + outside + "))")
+        # Most delimiters follow a word, where nothing empty is born, so that is tested first.
+        alternatives.append("(?<!" + _class(delimiters, negate=True) + ")(?:" + "|".join(empty) + ")")
     return "|".join(alternatives)
 
 
@@ -75,7 +78,9 @@ def shorten_silent_runs(phrase: Column, delimiters: Sequence[str] = DELIMITERS)
         same = _literal(delimiters[k - 1])
         runs.append("(?<!" + same + ")" + same + "++(?!" + _class(delimiters[:k], negate=True) + ")")
     doubled = "(?=(" + _class(delimiters) + ")\\1)"
-    return F.regexp_replace(phrase, F.lit(doubled + "(?:" + "|".join(runs) + ")"), F.lit("$1"))
+    shortened = F.regexp_replace(phrase, F.lit(doubled + "(?:" + "|".join(runs) + ")"), F.lit("$1"))
+    # Few phrases have two equal delimiters side by side, and looking for them is much cheaper than the pattern.
+    return F.when(phrase.rlike("(" + _class(delimiters) + ")\\1"), shortened).otherwise(phrase)
 
 
 def delimiter_class(delimiters: Sequence[str] = DELIMITERS) -> str:
