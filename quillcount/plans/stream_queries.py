@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quillcount.functions.text import decode_utf8
+from quillcount.functions.text import decode_utf8, is_kept_line, tokens, trim_phrase, utf16_length
 from quillcount.operators import corpus as ops
 from quillcount.operators.running import max_before
 from quillcount.operators.ranking import top_k
@@ -32,6 +32,7 @@ from quillcount.streaming.sources import (
     record_lines as decode_record_lines,
     subscribed,
 )
+from quillcount.streaming.tables import last_trigger, latest_rows, run_stream
 
 PLAY_LINES = "play-lines"
 BATCH_LISTS_SCHEMA = StructType(
@@ -43,9 +44,6 @@ BATCH_LISTS_SCHEMA = StructType(
         StructField("value", LongType()),
     ]
 )
-DAILY_WORD_COUNT_SCHEMA = StructType(
-    [StructField("day", DateType()), StructField("word", StringType()), StructField("count", LongType())]
-)
 LATE_AFTER_SECONDS = 3600
 #: Offsets are compared with batch ranges in slots of 2^12.
 OFFSET_SLOT_BITS = 12
@@ -111,27 +109,50 @@ def corpus_then_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables_as_rows(job.read_tables(spark, store_dir)).unionByName(positions)
 
 
+def topic_phrases(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Phrases of the subscribed topic as a stream, with their record's time.
+
+    Questions about which phrases or words occur leave repeated deliveries
+    in, since they add nothing, and so keep no record keys in state.
+    """
+    records = subscribed(topic_stream(spark, tables_dir), PLAY_LINES)
+    lines = decode_record_lines(distinct_records(records) if distinct else records)
+    return ops.trim_lines(lines.select("timestamp", "line"))
+
+
 def stream_phrase_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job.read_tables(spark, _run_corpus_job(spark, tables_dir))[job.PHRASE_SIZE]
+    """Each distinct phrase of the topic with its size, written once, when it first occurs."""
+    phrases = topic_phrases(spark, tables_dir, distinct=False).select("phrase").dropDuplicates(["phrase"])
+    return run_stream(phrases.select("phrase", utf16_length(F.col("phrase")).alias("size")), "append", "phrase-sizes").drop("trigger")
 
 
 def stream_word_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job.read_tables(spark, _run_corpus_job(spark, tables_dir))[job.WORD_SIZE]
+    """Each distinct word of the topic with its size, written once, when it first occurs."""
+    words = ops.words(topic_phrases(spark, tables_dir, distinct=False)).dropDuplicates(["word"])
+    return run_stream(words.select("word", utf16_length(F.col("word")).alias("size")), "append", "word-sizes").drop("trigger")
 
 
 def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job.read_tables(spark, _run_corpus_job(spark, tables_dir))[job.WORD_COUNT]
+    """A running count of each word of the topic."""
+    return latest_rows(ops.word_counts(ops.words(topic_phrases(spark, tables_dir))), ["word"], "word-counts")
 
 
 def stream_corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals of records, kept lines and tokens, after the whole topic."""
-    return job.run_stats(spark, _run_corpus_job(spark, tables_dir))
+    """Running totals of records, kept lines and tokens of the topic."""
+    lines = decode_record_lines(distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES)))
+    kept = is_kept_line(F.col("line"))
+    n_tokens = F.when(kept, F.size(tokens(trim_phrase(F.col("line")))))
+    totals = lines.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(kept).alias("processed_lines"),
+        F.coalesce(F.sum(n_tokens), F.lit(0)).cast("bigint").alias("word_count"),
+    )
+    return last_trigger(run_stream(totals, "complete", "topic-stats"))
 
 
 def stream_top_common_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top-5 words of the running counts; ranked on the table, as sorting a stream is not allowed."""
-    counts = job.read_tables(spark, _run_corpus_job(spark, tables_dir))[job.WORD_COUNT]
-    return top_k(counts, [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")
+    return top_k(stream_word_counts(spark, tables_dir), [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")
 
 
 def _sink_distinct_records(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
@@ -220,23 +241,8 @@ def daily_word_counts(lines: DataFrame) -> DataFrame:
 
 def stream_daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per UTC day of record time over the subscribed topic."""
-    schema = DAILY_WORD_COUNT_SCHEMA
-    work = new_work_dir(spark, "daily-words")
     lines = decode_record_lines(distinct_records(subscribed(topic_stream(spark, tables_dir), PLAY_LINES)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(spark, f"{work}/table", batch, ["day", "word"], schema)
-
-    query = (
-        daily_word_counts(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return scan_table(spark, f"{work}/table", schema)
+    return latest_rows(daily_word_counts(lines), ["day", "word"], "daily-words")
 
 
 def micro_batch_top_lists(spark: SparkSession, records: DataFrame, work_dir: str, k: int = 5) -> DataFrame:
