@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from quillcount.operators.requests import DEFAULT_CACHE_LEVEL, DEFAULT_TOP_SIZE
 from quillcount.plans.batch_job import PHRASE_SIZE, WORD_COUNT, read_store_tables, run_corpus_folder
 from quillcount.plans.corpus_tables import top_lists
 from quillcount.session import build_session
 from quillcount.streaming.corpus_job import start_corpus_stream, stored_positions
-from quillcount.streaming.sources import kafka_stream, resume_offsets
+from quillcount.streaming.sources import from_positions, kafka_stream
 
 
 def _batch(args: argparse.Namespace) -> None:
@@ -34,8 +36,12 @@ def _batch(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    starting = args.starting_offsets or resume_offsets(stored_positions(spark, args.store_dir), args.topic) or "latest"
-    records = kafka_stream(spark, args.bootstrap_servers, args.topic, starting)
+    reached = stored_positions(spark, args.store_dir).where(F.col("topic") == args.topic)
+    if args.starting_offsets or reached.isEmpty():
+        records = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets or "latest")
+    else:
+        # The topic itself knows its partitions, also idle and new ones; what the store has already is left out.
+        records = from_positions(kafka_stream(spark, args.bootstrap_servers, args.topic, "earliest"), reached)
     # The Kafka source delivers each offset once per checkpointed query, so no
     # deduplication state is kept.
     job = start_corpus_stream(

@@ -9,7 +9,7 @@ from quillcount.functions.text import is_hidden_path
 from quillcount.operators.corpus import keyed_items
 from quillcount.plans.corpus_tables import CORPUS_CTES_SQL, corpus_phrases
 from quillcount.session import new_work_dir
-from quillcount.sources.changes import PHRASE_SIZE, WORD_COUNT, ChangeWriter, read_table as read_store
+from quillcount.sources.changes import PHRASE_SIZE, WORD_COUNT, append_changes, next_run, read_table as read_store
 from quillcount.sources.corpus import read_table
 
 RUN_SCHEMA = (
@@ -22,18 +22,18 @@ def utc_month(time_col: str) -> F.Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86400).cast("int")), "month")
 
 
-def add_to_tables(spark: SparkSession, phrases: DataFrame, writer: ChangeWriter) -> tuple[int, int, int, int]:
-    """Add the phrases of new files to the writer's tables.
+def add_to_tables(spark: SparkSession, phrases: DataFrame, store_dir: str) -> tuple[int, int, int, int]:
+    """Add the phrases of new files to the tables of a store.
 
     Word counts add to those stored. Returns the lines and tokens added and
     how many words and phrases are new to the tables. Phrases, words and
     counts are committed together, in one write that grows with the new files
     and not with the tables.
     """
-    held = read_store(spark, writer.store_dir, PHRASE_SIZE).select(
+    held = read_store(spark, store_dir, PHRASE_SIZE).select(
         F.lit("phrase").alias("kind"), F.col("phrase").alias("key"), F.lit(0).cast("bigint").alias("before")
     ).unionByName(
-        read_store(spark, writer.store_dir, WORD_COUNT).select(
+        read_store(spark, store_dir, WORD_COUNT).select(
             F.lit("word").alias("kind"), F.col("word").alias("key"), F.coalesce("count", F.lit(0)).alias("before")
         )
     )
@@ -46,7 +46,8 @@ def add_to_tables(spark: SparkSession, phrases: DataFrame, writer: ChangeWriter)
             F.count_if(is_word & is_new),
             F.count_if(~is_word & is_new),
         ).collect()[0]
-        writer.append(rows.select("kind", "key", (F.col("count") + F.coalesce("before", F.lit(0))).alias("value")))
+        totals = rows.select("kind", "key", (F.col("count") + F.coalesce("before", F.lit(0))).alias("value"))
+        append_changes(store_dir, totals, next_run(spark, store_dir))
     finally:
         rows.unpersist()
     return tuple(added)
@@ -62,10 +63,9 @@ def run_by_month(spark: SparkSession, listing: DataFrame, phrases: DataFrame, wo
     staged = f"{work_dir}/phrases"
     phrases.join(files, "file_path").select("phrase", "month").write.partitionBy("month").parquet(staged)
     by_month = spark.read.schema("phrase string, month date").parquet(staged)
-    writer = ChangeWriter(spark, f"{work_dir}/tables")
     months = files.groupBy("month").agg(F.count(F.lit(1)).alias("files")).orderBy("month").collect()
     runs = [
-        (m.month, m.files, *add_to_tables(spark, by_month.where(F.col("month") == F.lit(m.month)).select("phrase"), writer))
+        (m.month, m.files, *add_to_tables(spark, by_month.where(F.col("month") == F.lit(m.month)).select("phrase"), f"{work_dir}/tables"))
         for m in months
     ]
     return spark.createDataFrame(runs, RUN_SCHEMA)

@@ -9,10 +9,10 @@ never overwrites the data it is reading. One writer per table is assumed.
 A plain Parquet dataset (no version folders) is read as the table's only
 version, and a missing folder reads as an empty table: no history yet.
 
-Each upsert rewrites the table. Streams therefore append to a log of changes
-(``quillcount.sources.changes``) and fold it into the tables now and then. Where a catalog with ``MERGE INTO`` is
-available (Delta Lake, Iceberg) ``merge_into`` expresses the same upsert
-in place.
+Each upsert rewrites the table. The corpus jobs therefore write only the keys
+that they changed (``quillcount.sources.changes``). Where a catalog with
+``MERGE INTO`` is available (Delta Lake, Iceberg) ``merge_into`` expresses the
+same upsert in place.
 """
 
 from __future__ import annotations
@@ -58,11 +58,6 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the committed versions, ascending."""
-    return _versions(spark, path)[1]
-
-
 def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers that follow ``prefix`` in the names of the folders below ``path``."""
     fs, hpath = _fs(spark, path)
@@ -70,17 +65,6 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a version that the caller wrote itself and has superseded."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def current_version(spark: SparkSession, path: str) -> int:
     """Newest committed version, 0 when the table has none."""
     _, versions = _versions(spark, path)

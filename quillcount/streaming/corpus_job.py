@@ -34,7 +34,8 @@ from quillcount.sources.changes import (
     STATS,
     WORD_COUNT,
     WORD_SIZE,
-    ChangeWriter,
+    append_changes,
+    next_run,
     read_table,
     table_path,
 )
@@ -44,6 +45,7 @@ from quillcount.sources.store import (
     WORD_SIZE_SCHEMA,
     current_version,
     scan_table,
+    version_path,
     write_table,
 )
 from quillcount.streaming.sources import distinct_records, subscribed
@@ -103,11 +105,10 @@ def keyed_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_path: str | None):
-    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).where(F.col("count").isNotNull()) if seed_counts_path else None
-    if seed is not None and seed.isEmpty():
+def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_path: str, run: int):
+    seed = scan_table(spark, seed_counts_path, WORD_COUNT_SCHEMA).where(F.col("count").isNotNull())
+    if seed.isEmpty():
         seed = None
-    writer = ChangeWriter(spark, store_dir)
     is_position = F.col("kind") == "position"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -117,18 +118,15 @@ def _write_batch(spark: SparkSession, store_dir: str, topic: str, seed_counts_pa
             F.when(is_position, F.col("max_offset") + 1).otherwise(F.col("count")).alias("value"),
         )
         if seed is None:
-            writer.append(rows)
+            append_changes(store_dir, rows, run, batch_id)
             return
         rows = rows.persist()
         try:
             # Only the batch's words are looked up in the frozen counts.
             words = rows.where(F.col("kind") == "word").select(F.col("key").alias("word"))
             starts = seed.join(words, "word", "left_semi").select(F.lit("word").alias("kind"), F.col("word").alias("key"), "count")
-            writer.append(
-                rows.join(starts, ["kind", "key"], "left").select(
-                    "kind", "key", (F.col("value") + F.coalesce("count", F.lit(0))).alias("value")
-                )
-            )
+            value = F.col("value") + F.coalesce("count", F.lit(0))
+            append_changes(store_dir, rows.join(starts, ["kind", "key"], "left").select("kind", "key", value.alias("value")), run, batch_id)
         finally:
             rows.unpersist()
 
@@ -166,17 +164,20 @@ def use_rocksdb_state_if_unset(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def freeze_seed(spark: SparkSession, store_dir: str, checkpoint_dir: str) -> str:
-    """Copy the store's word counts beside the checkpoint when a job first starts.
+def freeze_seed(spark: SparkSession, store_dir: str, checkpoint_dir: str) -> tuple[str, int]:
+    """Copy the store's word counts beside the checkpoint when a job first starts; returns the copy and the run's number.
 
     The stream adds its own totals to this copy, so counts left by a batch
     run or an earlier stream are continued. A restarted job finds the copy
-    and reuses it, even an empty one, so the starting counts never move.
+    and reuses it, even an empty one, so the starting counts never move. The
+    copy's version is the run's number, which a restart so keeps.
     """
     path = table_path(checkpoint_dir, "_seed_word_count")
-    if current_version(spark, path) == 0:
-        write_table(spark, path, read_table(spark, store_dir, WORD_COUNT), WORD_COUNT_SCHEMA)
-    return path
+    run = current_version(spark, path)
+    if run == 0:
+        run = next_run(spark, store_dir)
+        read_table(spark, store_dir, WORD_COUNT).write.mode("overwrite").parquet(version_path(path, run))
+    return path, run
 
 
 def seed_tables(spark: SparkSession, store_dir: str, base: dict[str, DataFrame]) -> None:
@@ -221,12 +222,12 @@ def start_corpus_stream(
     stored_tables = stored_tables or {}
     if stored_tables:
         seed_tables(spark, store_dir, stored_tables)
-    seed_path = freeze_seed(spark, store_dir, checkpoint_dir)
+    seed_path, run = freeze_seed(spark, store_dir, checkpoint_dir)
     selected = subscribed(records, topic)
     totals = keyed_totals(distinct_records(selected) if deduplicate else selected)
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(spark, store_dir, topic, seed_path))
+        .foreachBatch(_write_batch(spark, store_dir, topic, seed_path, run))
         .option("checkpointLocation", table_path(checkpoint_dir, "_checkpoint"))
         .queryName(f"corpus-stream-{abs(hash(store_dir)) % 10**8}")
     )

@@ -118,36 +118,8 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after each partition's committed position.
 
     ``positions`` holds ``(topic, partition, next_offset)``; a partition with
-    no row starts at its smallest offset.
+    no row starts at its smallest offset, so idle and new partitions need none.
     """
     committed = positions.select("topic", "partition", "next_offset").dropDuplicates(["topic", "partition"])
     joined = records.join(committed, ["topic", "partition"], "left")
     return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
-
-
-EARLIEST = -2
-
-
-def starting_offsets_json(positions_rows: list, topic: str, partitions: list[int]) -> str:
-    """``startingOffsets`` for the Kafka source from committed positions.
-
-    The Kafka source wants every partition of the topic listed; partitions
-    without a committed position start at the earliest offset (-2).
-    ``positions_rows`` are the few rows of a positions table, one per topic
-    partition.
-    """
-    offsets = {str(p): EARLIEST for p in partitions}
-    offsets.update({str(r["partition"]): int(r["next_offset"]) for r in positions_rows if r["topic"] == topic})
-    return json.dumps({topic: offsets})
-
-
-def resume_offsets(positions: DataFrame, topic: str) -> str | None:
-    """``startingOffsets`` that continue the stored positions of ``topic``; None without any.
-
-    Partitions are numbered from 0, so those below the greatest stored one
-    exist too and start at their earliest offset.
-    """
-    rows = positions.where(F.col("topic") == topic).collect()
-    if not rows:
-        return None
-    return starting_offsets_json(rows, topic, list(range(max(r["partition"] for r in rows) + 1)))

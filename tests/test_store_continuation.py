@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from quillcount.plans import batch_job
 from quillcount.session import new_work_dir
 from quillcount.sources import changes
-from quillcount.sources.store import WORD_COUNT_SCHEMA, committed_versions, current_version, scan_table, upsert_table, write_table
+from quillcount.sources.store import WORD_COUNT_SCHEMA, current_version, scan_table, upsert_table, write_table
 from quillcount.streaming import corpus_job as job
-from quillcount.streaming.sources import RECORD_SCHEMA, record_file_stream, resume_offsets
+from quillcount.streaming.sources import RECORD_SCHEMA, from_positions, record_file_stream
 
 
 def _deliver(spark, folder, first_offset, lines):
@@ -78,44 +76,37 @@ def test_a_failed_write_loses_and_doubles_nothing(spark, monkeypatch):
         (fail, {"to": 1, "be": 1}, 1),
         (fail_after_commit, {"to": 2, "be": 1, "go": 1}, 2),
     ):
-        monkeypatch.setattr(changes, "append_changes", broken)
+        monkeypatch.setattr(job, "append_changes", broken)
         with pytest.raises(Exception, match="made-up failure"):
             _catch_up(spark, folder)
         # Counts and positions move together or not at all.
         assert _word_counts(spark, folder) == counts
         assert [r.next_offset for r in job.stored_positions(spark, f"{folder}/tables").collect()] == [position]
-    monkeypatch.setattr(changes, "append_changes", append)
+    monkeypatch.setattr(job, "append_changes", append)
     assert _catch_up(spark, folder) == {"to": 2, "be": 1, "go": 1}
 
 
-def test_folding_keeps_every_table_and_removes_superseded_folders(spark):
-    store_dir = new_work_dir(spark, "folded")
-    writer = changes.ChangeWriter(spark, store_dir, fold_every=2)
-    for n in range(1, 8):
-        rows = [("word", "to", n), ("word", f"w{n}", 1), ("phrase", f"to w{n}", 1), ("position", "3/a/b", n)]
-        writer.append(spark.createDataFrame(rows, "kind string, key string, value bigint"))
-        tables = job.read_tables(spark, store_dir)
-        assert {r.word: r["count"] for r in tables[job.WORD_COUNT].collect()} == {"to": n} | {f"w{i}": 1 for i in range(1, n + 1)}
-        assert tables[job.PHRASE_SIZE].count() == n
-        assert [tuple(r) for r in job.stored_positions(spark, store_dir).collect()] == [("a/b", 3, n)]
-    assert committed_versions(spark, f"{store_dir}/changes") == [5, 6, 7]
-    assert committed_versions(spark, f"{store_dir}/word_count") == [2, 3]
-
-
-def test_a_fold_that_stops_half_way_is_repeated(spark, monkeypatch):
-    store_dir = new_work_dir(spark, "half-fold")
-    changes.append_changes(spark, store_dir, spark.createDataFrame([("word", "to", 5)], "kind string, key string, value bigint"))
+def test_the_newest_value_of_each_key_counts(spark):
+    store_dir = new_work_dir(spark, "changed")
+    for run, batch, count in ((1, 9, 1), (1, 10, 2), (2, 0, 3), (2, 1, 4), (2, 1, 5)):
+        rows = [("word", "to", count), ("word", f"w{count}", 1), ("phrase", f"to w{count}", 1), ("position", "3/a/b", count), ("stat", "records", count)]
+        changes.append_changes(store_dir, spark.createDataFrame(rows, "kind string, key string, value bigint"), run, batch)
+    tables = job.read_tables(spark, store_dir)
+    # The last micro-batch was repeated, and its first attempt is gone.
+    assert {r.word: r["count"] for r in tables[job.WORD_COUNT].collect()} == {"to": 5, "w1": 1, "w2": 1, "w3": 1, "w5": 1}
+    assert tables[job.PHRASE_SIZE].count() == 4
+    assert [tuple(r) for r in job.stored_positions(spark, store_dir).collect()] == [("a/b", 3, 5)]
+    assert job.run_stats(spark, store_dir).first().records == 2 + 5
 
-    def stop(*args):
-        raise OSError("made-up stop before the fold was marked")
 
-    with monkeypatch.context() as broken:
-        broken.setattr(changes.store, "make_folder", stop)
-        with pytest.raises(OSError):
-            changes.fold_changes(spark, store_dir)
-    for _ in range(2):
-        assert [tuple(r) for r in changes.read_table(spark, store_dir, changes.WORD_COUNT).collect()] == [("to", 5)]
-        changes.fold_changes(spark, store_dir)
+def test_totals_go_on_over_several_runs(spark):
+    folder = new_work_dir(spark, "totals")
+    for run, lines in enumerate((["to be", "or not"], ["to sleep"])):
+        _deliver(spark, f"{folder}/{run}", 10 * run, lines)
+        records = record_file_stream(spark, f"{folder}/{run}/records/*.parquet")
+        job.start_corpus_stream(spark, records, "plays", f"{folder}/tables", f"{folder}/checkpoint-{run}", available_now=True).await_termination()
+    assert tuple(job.run_stats(spark, f"{folder}/tables").first()) == (3, 3, 6)
+    assert _word_counts(spark, folder) == {"to": 2, "be": 1, "or": 1, "not": 1, "sleep": 1}
 
 
 def test_a_batch_run_replaces_counts_that_a_stream_left(spark):
@@ -127,7 +118,8 @@ def test_a_batch_run_replaces_counts_that_a_stream_left(spark):
     assert _word_counts(spark, folder) == {"to": 1, "be": 1, "go": 1}
 
 
-def test_kafka_offsets_continue_the_stored_positions(spark):
-    positions = spark.createDataFrame([("plays", 2, 7), ("other", 5, 1)], "topic string, partition int, next_offset bigint")
-    assert json.loads(resume_offsets(positions, "plays")) == {"plays": {"0": -2, "1": -2, "2": 7}}
-    assert resume_offsets(positions, "new") is None
+def test_a_topic_with_idle_partitions_resumes(spark):
+    records = spark.createDataFrame([("plays", p, o) for p in range(4) for o in range(3)], "topic string, partition int, offset bigint")
+    positions = spark.createDataFrame([("plays", 0, 3), ("plays", 1, 1), ("other", 2, 9)], "topic string, partition int, next_offset bigint")
+    left = from_positions(records, positions).groupBy("partition").count().collect()
+    assert {r.partition: r["count"] for r in left} == {1: 2, 2: 3, 3: 3}

@@ -140,16 +140,6 @@ def test_each_micro_batch_reports_its_own_lists(spark):
         assert sorted(mine) == sorted(tuple(r) for r in want)
 
 
-def test_starting_offsets_json():
-    import json
-
-    from quillcount.streaming.sources import starting_offsets_json
-
-    rows = [{"topic": "play-lines", "partition": 0, "next_offset": 888}, {"topic": "audit", "partition": 0, "next_offset": 5}]
-    spec = json.loads(starting_offsets_json(rows, "play-lines", [0, 1, 2]))
-    assert spec == {"play-lines": {"0": 888, "1": -2, "2": -2}}
-
-
 def test_single_file_glob():
     from quillcount.streaming.sources import as_glob
 
