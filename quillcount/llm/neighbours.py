@@ -130,33 +130,13 @@ def greedy_search(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray, st
         row, node = np.repeat(np.arange(m), node.shape[1]), node.ravel()
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
-) -> DataFrame:
-    """The ``k`` nearest found for each query: ``(query_id, rank, vec_id, score)``.
+def search_length(vectors: DataFrame, asked: DataFrame, size: int, n: int, longest: float, k: int) -> DataFrame:
+    """The ``k`` best of the ``n`` distinct ``vectors(id, full)`` for each of ``asked(id, full)``, all of ``size`` components.
 
-    Nearness is the largest inner product, reported in double precision; equal
-    scores go to the smaller id. ``queries`` are rows like ``vectors``, and a
-    vector with a query's id is not among its results. One more coordinate
-    makes all vectors equally long, which turns the largest inner product into
-    the nearest neighbour for the graph.
-
-    Vectors are dealt into parts of about ``PART`` rows with a graph each.
-    Blocks of queries search every part, from the query's own node where it
-    has one and from others spread over the part, and the best of all parts
-    remain. Vectors that are null, zero or have null or non-finite
-    components take no part, nor do those of another length than most.
-    Of rows that share an id one is kept. No vectors or no queries give no rows.
+    ``longest`` is the largest sum of squares. One more coordinate makes all
+    vectors equally long, which turns the largest inner product into the
+    nearest neighbour for the graph.
     """
-    def clean(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("full"))
-        return rows.where(F.col("id").isNotNull() & usable("full")).groupBy("id").agg(F.min("full").alias("full"))
-
-    rows = clean(vectors)
-    norm = F.aggregate("full", F.lit(0.0), lambda s, x: s + x * x)
-    sizes = rows.groupBy(F.size("full").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
-    usual = sizes.orderBy(F.desc("n"), "size").first()
-    size, n, longest = (usual.size, usual.n, usual.longest) if usual else (1, 0, 1.0)
     parts = max(1, -(-n // PART))
 
     def lengthened(full: np.ndarray) -> np.ndarray:
@@ -169,7 +149,7 @@ def nearest_neighbours(
         return pa.array([x.tobytes() for x in lengthened(full).astype(np.float16)], pa.binary())
 
     points = stored(
-        rows.where(F.size("full") == size).select("id", "full", packed("full").alias("vector"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")),
+        vectors.select("id", "full", packed("full").alias("vector"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")),
         "points",
     )
     graph = neighbour_graph(points)
@@ -177,7 +157,6 @@ def nearest_neighbours(
     near = _top(edges, "node", [F.desc("score"), "other"], DEGREE * 3 // 2).groupBy("node").agg(F.collect_list("other").alias("near"))
     nodes = points.join(near, F.col("id") == F.col("node"), "left").select("part", "id", "full", F.coalesce("near", F.array().cast("array<long>")).alias("near"))
 
-    asked = clean(queries).where(F.size("full") == size)
     blocks = max(1, -(-asked.count() // QUERIES))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     wanted = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")).select("block", every(parts).alias("part"), "id", "full", F.lit(None).cast("array<long>").alias("near"))
@@ -208,7 +187,6 @@ def nearest_neighbours(
             out = []
             for row in range(len(q)):
                 found = beam[row][beam[row] >= 0]
-                found = found[known[found] != ids[q[row]]]
                 score = np.array([np.dot(full[q[row]], v) for v in full[own[found]]])
                 best = np.lexsort((known[found], -score))[:k]
                 out.append((np.full(len(best), ids[q[row]]), known[found][best], score[best]))
@@ -221,9 +199,49 @@ def nearest_neighbours(
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 yield int(at[a]), table.slice(a, b - a)
 
-    found = meeting.repartition("at").sortWithinPartitions("at").mapInArrow(search, "query_id long, vec_id long, score double")
+    return meeting.repartition("at").sortWithinPartitions("at").mapInArrow(search, "query_id long, vec_id long, score double")
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """The ``k`` nearest found for each query: ``(query_id, rank, vec_id, score)``.
+
+    Nearness is the largest inner product, reported in double precision; equal
+    scores go to the smaller id. ``queries`` are rows like ``vectors``, and a
+    vector with a query's id is not among its results.
+
+    Equal vectors share one node of the graph, so that any number of them can
+    tie and the smallest ids still win. Vectors are dealt into parts of about
+    ``PART`` nodes with a graph each. Blocks of queries search every part, from
+    the query's own node where it has one and from others spread over the
+    part, and the best of all parts remain.
+
+    Vectors that are null, zero or have null or non-finite components take no
+    part. Those of another length than a query's cannot be compared with it,
+    so each length is searched by itself. Of rows that share an id one is
+    kept. No vectors or no queries give no rows.
+    """
+    def clean(rows: DataFrame) -> DataFrame:
+        rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("full"))
+        return rows.where(F.col("id").isNotNull() & usable("full")).groupBy("id").agg(F.min("full").alias("full"))
+
+    # A query wants at most k others, so more than k + 1 equal vectors are never looked at.
+    first = _top(clean(vectors), "full", ["id"], k + 1)
+    distinct = stored(first.groupBy("full").agg(F.min("id").alias("id"), F.collect_list("id").alias("equal")), "distinct-vectors")
+    asked = stored(clean(queries), "queries")
+    norm = F.aggregate("full", F.lit(0.0), lambda s, x: s + x * x)
+    found = None
+    for length in distinct.groupBy(F.size("full").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest")).collect():
+        of_length = F.size("full") == length.size
+        part = search_length(distinct.where(of_length).select("id", "full"), asked.where(of_length), *length, k + 1)
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    each = found.join(distinct.select(F.col("id").alias("vec_id"), "equal"), "vec_id").select("query_id", "score", F.explode("equal").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = each.where("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:

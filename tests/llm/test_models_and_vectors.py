@@ -87,6 +87,23 @@ def test_neighbours_have_high_recall_in_many_parts(spark, monkeypatch):
     assert len(found & best) >= 0.98 * len(best)
 
 
+def test_smallest_ids_win_among_equal_vectors(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
+    rows += [(i, [9.0] * 8) for i in range(1000, 3000)] + [(5000 + i, [float(i), 1.0, 2.0]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got: dict[int, list] = {}
+    for r in nearest_neighbours(table, table.where("vec_id in (7, 1003, 2999, 5004)")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got[1003] == [i for i in range(1000, 1021) if i != 1003]
+    assert got[2999] == list(range(1000, 1020))
+    # Vectors of another length are searched among themselves.
+    assert got[5004] == list(range(5029, 5009, -1))
+    vectors = dict(rows)
+    score = {i: float(np.dot(vectors[7], v)) for i, v in rows if i not in (7,) and i < 5000}
+    assert got[7] == sorted(score, key=lambda i: (-round(score[i], 9), i))[:20]
+
+
 def test_tokens_equal_the_public_library(spark, vocabulary):
     rng = random.Random(3)
     texts = ["".join(rng.choice("abeéßth in g漢='sre.12½aaaa😀\n\t\x1c\x85\xa0") for _ in range(rng.randint(0, 90))) for _ in range(800)]
