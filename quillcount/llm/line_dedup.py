@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.work import LAST_ID, id_or_last, stored
+from quillcount.llm.work import LAST_ID, id_or_last, keeps_underscored, stored
 from quillcount.session import new_work_dir
 from quillcount.sources.corpus import read_table
 
@@ -75,6 +75,7 @@ class LineRuns:
         return whole
 
 
+@keeps_underscored
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove lines that a document with a smaller id holds too.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillcount.llm.work import stored
+from quillcount.llm.work import keeps_underscored, stored
 from quillcount.sources.corpus import read_table
 
 #: Every run of characters other than ASCII white space is a word.
@@ -39,6 +39,7 @@ def level(sources: DataFrame, total: float, max_epochs: float) -> float:
         share = now
 
 
+@keeps_underscored
 def mix_sources(
     docs: DataFrame, weights: DataFrame, epochs: float = 1.0, max_epochs: float = 2.0, seed: int = 42,
     id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,

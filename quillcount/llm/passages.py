@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.work import id_or_last, stored, text_slices
+from quillcount.llm.work import id_or_last, keeps_underscored, stored, text_slices
 from quillcount.llm.words import U, hash_windows, hash_words, mix
 from quillcount.sources.corpus import read_table
 
@@ -175,6 +175,7 @@ def with_row_keys(rows: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]
     return marked.withColumn("_row", F.when(F.col("_shared"), F.xxhash64(text_col)).otherwise(F.lit(0))).drop("_shared"), shared
 
 
+@keeps_underscored
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, max_bits: int = 30, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

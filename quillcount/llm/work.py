@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,31 @@ def id_or_last(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
 
 
+def keeps_underscored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a table have columns that begin with ``_``, as the operator's own helper columns do.
+
+    They carry another name while the operator works on its first table, also
+    where an argument names one of them.
+    """
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        at = next(i for i, a in enumerate(args) if isinstance(a, DataFrame))
+        taken, names = set(args[at].columns), {}
+        for column in args[at].columns:
+            if column.startswith("_"):
+                names[column] = "own" + column
+                while names[column] in taken:
+                    names[column] = "own" + names[column]
+                taken.add(names[column])
+        named = lambda value: names.get(value, value) if isinstance(value, str) else value
+        args = [args[at].withColumnsRenamed(names) if i == at else named(a) for i, a in enumerate(args)]
+        out = operator(*args, **{key: named(value) for key, value in kwargs.items()})
+        return out.withColumnsRenamed({new: old for old, new in names.items()})
+
+    return run
+
+
 def text_slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Row slices of a batch with their texts in UTF-8, each of about ``max_bytes``.
 

@@ -189,3 +189,15 @@ def test_texts_without_ids_get_only_their_own_windows(spark):
         want.append((i or 9, " ".join(w for w, g in zip(words, gone, strict=True) if not g), sum(gone)))
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 9, r.text, r.n_removed) for r in got) == sorted(want)
+
+
+def test_columns_named_like_helpers_stay(spark):
+    # An exported table made up for the test, whose columns begin with an underscore.
+    rows = [(1, "x", 7, "a line of some length"), (2, "y", 8, "A line of some length"), (3, None, 9, "another line here")]
+    table = spark.createDataFrame(rows, "doc_id long, _id string, _row int, _text string")
+    want = {(1, "x", 7), (2, "y", 8), (3, None, 9)}
+    for kept in (drop_repeated_lines(table, text_col="_text"), remove_repeated_passages(table, window=3, text_col="_text")):
+        assert set(kept.columns) >= set(table.columns)
+        assert {(r.doc_id, r._id, r._row) for r in kept.collect()} == want
+    mixed = mix_sources(table.withColumnRenamed("_text", "text"), cycled_weights(table, source_col="_id"), source_col="_id")
+    assert {(r.doc_id, r._id, r._row) for r in mixed.collect()} == want
