@@ -15,6 +15,12 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.join(last.select(F.col("last.revision_id").alias("revision_id")), "revision_id", "left_semi")
 
 
+def lines_of(revisions: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line)`` of the revisions' own text, numbered in list order; null items are no lines."""
+    items = revisions.select("file_path", F.posexplode("lines").alias("at", "line")).where("line is not null")
+    return items.select("file_path", (F.col("at") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def revised_lines(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     """``(file_path, line_no, line)`` after the revisions.
 
@@ -22,7 +28,5 @@ def revised_lines(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     in list order; null items are no lines. A revision without lines leaves
     the file without text. New files are added.
     """
-    latest = latest_revisions(revisions)
-    new = latest.select("file_path", F.posexplode("lines").alias("at", "line")).where("line is not null")
     kept = lines.select("file_path", "line_no", "line").join(revisions.select("file_path").distinct(), "file_path", "left_anti")
-    return kept.unionByName(new.select("file_path", (F.col("at") + 1).cast("bigint").alias("line_no"), "line"))
+    return kept.unionByName(lines_of(latest_revisions(revisions)))

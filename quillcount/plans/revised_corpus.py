@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillcount.operators import corpus as ops
 from quillcount.operators import misspellings
 from quillcount.operators import shared_passages as passages
+from quillcount.operators.editions import edition_changes as changes_of
 from quillcount.operators.revisions import revised_lines
 from quillcount.plans.corpus_tables import CORPUS_CTES_SQL
 from quillcount.sources.corpus import clean_corpus_lines, read_table
@@ -29,6 +30,11 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.shared_passages(revised_phrases(spark, tables_dir))
 
 
+def edition_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases that each new edition of a file kept, moved, added and removed."""
+    return changes_of(read_table(spark, tables_dir, "corpus_lines"), read_table(spark, tables_dir, "file_revisions"))
+
+
 #: The shared statements over the revised lines instead of the first edition.
 REVISED_CTES_SQL = """
 WITH last_revisions AS (
