@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quillcount.operators.word_bursts import burst_states, word_bursts
 from quillcount.plans import live_topic as lt
 from quillcount.session import new_work_dir
-from quillcount.streaming import live
+from quillcount.streaming import live, performances
 from quillcount.streaming.sources import RECORD_SCHEMA, record_file_stream
 from quillcount.streaming.tables import latest_rows, run_stream
 from tests.conftest import assert_same_rows, duck_connect
@@ -23,6 +23,7 @@ CASES = [
     ("resent_records", lt.resent_records, lt.RESENT_RECORDS_SQL),
     ("activity_bursts", lt.activity_bursts, lt.ACTIVITY_BURSTS_SQL),
     ("trending_words", lt.trending_words, lt.TRENDING_WORDS_SQL),
+    ("performance_log_job", lt.performance_log_job, lt.PERFORMANCE_LOG_JOB_SQL),
 ]
 
 
@@ -64,6 +65,31 @@ RESULTS = {
 }
 
 
+def test_performances_are_logged_when_over_and_corrected(spark, arrivals):
+    plays = spark.createDataFrame([("b", "No. no!"), ("a", "No. no!"), ("a", "Exit."), ("c", "O"), ("c", "Ay, my lord.")], "file_path string, phrase string")
+    log_dir = new_work_dir(spark, "log")
+    query = performances.follow_performances(record_file_stream(spark, arrivals[1], 1), plays, log_dir, availableNow=True)
+    query.awaitTermination()
+    last = query.lastProgress["batchId"]
+    got = {tuple(r) for r in performances.read_log(spark, plays, log_dir, last).collect()}
+    assert got == {tuple(r) for r in lt.log_of_performances(record_file_stream(spark, arrivals[0], 1), plays).collect()}
+    want = lt.last_trigger(run_stream(live.bursts(record_file_stream(spark, arrivals[0], 1)), "complete", "bursts")).collect()
+    assert {r[:3] for r in got} == {(r.partition, r.started_at, r.ended_at) for r in want}
+    log = spark.read.schema(performances.LOG_SCHEMA).parquet(f"{log_dir}/log").collect()
+    assert len({r.trigger for r in log}) > 3, "performances are logged as they end, not all at the end"
+    entries = [(r.partition, slot) for r in log for slot in r.slots]
+    assert len(entries) < 2 * len(set(entries)), "only changed performances are logged again"
+    held = [spark.read.parquet(f"{log_dir}/pieces/trigger={n}").count() for n in range(last + 1)]
+    assert held[-1] < len(set(entries)) / 2, "pieces that no late record can reach are let go"
+
+
+def test_log_without_records(spark):
+    path = new_work_dir(spark, "no-records")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{path}/b0")
+    plays = spark.createDataFrame([("a", "Exit.")], "file_path string, phrase string")
+    assert lt.log_of_performances(record_file_stream(spark, f"{path}/*"), plays).collect() == []
+
+
 @pytest.mark.parametrize("name", RESULTS)
 def test_micro_batches_change_nothing(spark, arrivals, name):
     whole, parts = ([tuple(r) for r in RESULTS[name](record_file_stream(spark, path, 1)).collect()] for path in arrivals)
