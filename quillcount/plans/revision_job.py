@@ -20,30 +20,15 @@ from quillcount.plans.revised_corpus import REVISED_CTES_SQL
 from quillcount.session import new_work_dir, written
 from quillcount.sources.changes import append_changes, next_run, values_before
 from quillcount.sources.corpus import clean_corpus_lines, read_table
+from quillcount.sources.file_texts import file_key, read_text, write_text
 
-TEXT_SCHEMA = "file_path string, line string, run bigint, file_key string"
-#: Lines of one file that a task writes, so that a very long file is spread over tasks.
-LINES_PER_TASK = 1 << 20
 
+def text_before(spark: SparkSession, store_dir: str, run: int, paths: DataFrame) -> DataFrame:
+    """The lines that the files in ``paths`` held before ``run``; other files are not read.
 
-def write_text(lines: DataFrame, store_dir: str, run: int) -> None:
-    """Store the ``(file_path, line_no, line)`` rows of whole files, in a folder for each.
-
-    Folders are named by a digest, as paths may be too long for a folder name.
+    Every run leaves a row without a line for each file it replaced.
     """
-    keyed = lines.withColumn("file_key", F.md5("file_path"))
-    spread = keyed.repartition("file_key", F.floor(F.col("line_no") / LINES_PER_TASK)).select("file_key", "file_path", "line")
-    spread.write.mode("overwrite").partitionBy("file_key").parquet(f"{store_dir}/text/run={run}")
-
-
-def read_text(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All text the store has taken in, by run; a null line marks a file whose text a run replaced."""
-    return spark.read.schema(TEXT_SCHEMA).parquet(f"{store_dir}/text")
-
-
-def text_before(spark: SparkSession, store_dir: str, run: int, paths: DataFrame) -> DataFrame:
-    """The lines that the files in ``paths`` held before ``run``; other files' folders are not read."""
-    names = paths.where(~is_hidden_path(F.col("file_path"))).select(F.md5("file_path").alias("file_key"))
+    names = paths.where(~is_hidden_path(F.col("file_path"))).select(file_key())
     text = read_text(spark, store_dir).where(F.col("run") < run).join(names, "file_key", "left_semi")
     newest = text.groupBy("file_key").agg(F.max("run").alias("run"))
     return text.join(newest, ["file_key", "run"], "left_semi").where("line is not null")

@@ -14,6 +14,7 @@ from quillcount.plans.batch_job import read_store_tables, tables_as_rows
 from quillcount.plans.corpus_tables import corpus_lines
 from quillcount.session import new_work_dir, written
 from quillcount.sources.corpus import read_table
+from quillcount.sources.file_texts import write_text
 from tests.conftest import assert_same_rows, duck_connect, rows_of_spark
 
 
@@ -39,7 +40,7 @@ def test_revisions_in_several_runs_or_repeated(spark, odd_dir):
 def test_unrevised_files_stay_unread(spark):
     store_dir = new_work_dir(spark, "unread")
     lines = spark.createDataFrame([(f"corpus/{i}", 1, f"line {i}") for i in range(6)], "file_path string, line_no long, line string")
-    revision_job.write_text(lines, store_dir, 1)
+    write_text(lines, store_dir, 1)
     paths = written(spark.createDataFrame([("corpus/3",), ("new",)], "file_path string"), "paths")
     text = revision_job.text_before(spark, store_dir, 2, paths)
     assert [r.line for r in text.collect()] == ["line 3"]
