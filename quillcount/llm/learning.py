@@ -44,6 +44,12 @@ def balanced_sample(labels: DataFrame, label_col: str, rows: int, id_col: str =
     return taken, (counts.get(1, 0) + 0.5) / (total + 1.0)
 
 
+def one_for_each_id(rows: DataFrame) -> DataFrame:
+    """``rows(id, ...)`` without the id, one row for each: a sample of so many ids has no more rows, however often they repeat."""
+    values = [c for c in rows.columns if c != "id"]
+    return rows.groupBy("id").agg(F.min(F.struct(*values)).alias("row")).select("row.*")
+
+
 def prior_shift(prior: float, labels: np.ndarray) -> float:
     """What to add to the log-odds learnt on a sample to suit the share of label 1 among all rows."""
     seen = (labels.sum() + 0.5) / (len(labels) + 1.0)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.learning import Adam, balanced_sample, prior_shift, sigmoid, temperature
+from quillcount.llm.learning import Adam, balanced_sample, one_for_each_id, prior_shift, sigmoid, temperature
 from quillcount.llm.work import text_slices
 from quillcount.llm.words import BY_KIND, U, hash_words
 from quillcount.sources.corpus import read_table
@@ -136,11 +136,12 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality
         for batch in batches:
             for part, texts in text_slices(batch):
                 found = pooled(texts, held.value)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["label", "pooled"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([x.tobytes() for x in found], pa.binary())], ["id", "label", "pooled"])
 
     # The sample is bounded by `rows`, so it can go to every task.
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("label", "text")
-    got = texts.mapInArrow(pool, "label int, pooled binary").toPandas().sort_values(["label", "pooled"])
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
+    texts = texts.select(F.col(id_col).cast("string").alias("id"), "label", "text")
+    got = one_for_each_id(texts.mapInArrow(pool, "id string, label int, pooled binary")).toPandas().sort_values(["label", "pooled"])
     inputs = np.frombuffer(b"".join(got.pooled), np.float32).reshape(-1, SIZE)
     model = spark.sparkContext.broadcast(Network(inputs, got.label.to_numpy(np.float64), prior))
 
