@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcount.llm.learning import Adam, balanced_sample, one_for_each_id, prior_shift, sigmoid, temperature
+from quillcount.llm.learning import Adam, calibrate, in_shards, label_of_each_id, one_for_each_id, prior_shift, sigmoid, temperature, train
 from quillcount.llm.work import text_slices
 from quillcount.llm.words import BY_KIND, U, hash_words
 from quillcount.sources.corpus import read_table
@@ -18,6 +18,7 @@ from quillcount.sources.corpus import read_table
 WORDS, SIZE, PLACES, REACH = 1 << 14, 32, 2, 2
 #: Word vectors that travel together.
 BLOCK = 256
+PASSES, RATE, GROUP = 30, 0.005, 128
 
 
 def _slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +84,19 @@ def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def _vectors(inputs: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(inputs), np.float32).reshape(-1, SIZE)
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard's number of vectors, their sum and the sum of their squares."""
+    sums = np.zeros(1 + 2 * SIZE)
+    for batch in batches:
+        x = _vectors(batch.column("input").to_pylist()).astype(np.float64)
+        sums += np.concatenate(([len(x)], x.sum(0), (x * x).sum(0)))
+    yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+
 class Network:
     """Two layers over pooled vectors; the log-odds are scaled by a fitted temperature."""
 
@@ -98,18 +112,27 @@ class Network:
         ]
         self.factor, self.shift = 1.0, prior_shift(prior, labels)
         x, y = (inputs[held:] - self.mean) / self.spread, labels[held:]
-        steps = Adam(self.weights, 0.005)
+        steps = Adam(self.weights, RATE)
         for _ in range(epochs):
-            for rows in np.array_split(random.permutation(len(x)), max(1, len(x) // 128)):
-                if not len(rows):
-                    continue
-                w1, b1, w2, _ = self.weights
-                inner = np.maximum(0, x[rows] @ w1 + b1)
-                error = (sigmoid(inner @ w2 + self.weights[3]) - y[rows]) / len(rows)
-                back = np.outer(error, w2) * (inner > 0)
-                steps.update([x[rows].T @ back + 1e-4 * w1, back.sum(0), inner.T @ error + 1e-4 * w2, np.array([error.sum()])])
+            for rows in np.array_split(random.permutation(len(x)), max(1, len(x) // GROUP)):
+                if len(rows):
+                    steps.update(self._slopes(x[rows], y[rows], 1.0))
         self.factor = temperature(self.logits(inputs[:held]), labels[:held])
 
+    def _slopes(self, x: np.ndarray, labels: np.ndarray, weights: np.ndarray | float) -> list[np.ndarray]:
+        w1, b1, w2, b2 = self.weights
+        inner = np.maximum(0, x @ w1 + b1)
+        error = weights * (sigmoid(inner @ w2 + b2) - labels) / len(x)
+        back = np.outer(error, w2) * (inner > 0)
+        return [x.T @ back + 1e-4 * w1, back.sum(0), inner.T @ error + 1e-4 * w2, np.array([error.sum()])]
+
+    def slopes(self, inputs: list[bytes], labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        """How the mean weighted error changes with every weight, for inputs given as bytes."""
+        return self._slopes((_vectors(inputs) - self.mean) / self.spread, labels, weights)
+
+    def logits_of(self, inputs: list[bytes]) -> np.ndarray:
+        return self.logits(_vectors(inputs))
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.weights
         return np.maximum(0, (inputs - self.mean) / self.spread @ w1 + b1) @ w2 + b2
@@ -118,32 +141,40 @@ class Network:
         return sigmoid(self.logits(inputs) * self.factor + self.shift)
 
 
-def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text"):
+def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text"):
     """Learn to score quality; returns a function from a text column to a score column.
 
-    Word vectors come from all texts of ``docs``. The network learns from at
-    most about ``rows`` labelled documents, half of each label, a fifth of
-    which only fit the temperature. A score is the calibrated probability of
-    label 1, from the text alone; null and empty texts have one too. Without
-    any labelled document every score is 0.5.
+    Word vectors come from all texts of ``docs``. The network learns from all
+    labelled documents, both labels with the same weight; a fifth of them only
+    calibrates it. A score is the probability of label 1, from the text
+    alone; null and empty texts have one too. Without any labelled document
+    every score is 0.5.
     """
     spark = docs.sparkSession
     vectors = word_vectors(docs.select(F.col(text_col).alias("text")))
     held = spark.sparkContext.broadcast(vectors)
-    sample, prior = balanced_sample(labels, label_col, rows, id_col)
+    known, counts = label_of_each_id(labels, label_col, id_col)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch):
                 found = pooled(texts, held.value)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([x.tobytes() for x in found], pa.binary())], ["id", "label", "pooled"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([x.tobytes() for x in found], pa.binary())], ["id", "label", "input"])
 
-    # The sample is bounded by `rows`, so it can go to every task.
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(known, id_col)
     texts = texts.select(F.col(id_col).cast("string").alias("id"), "label", "text")
-    got = one_for_each_id(texts.mapInArrow(pool, "id string, label int, pooled binary")).toPandas().sort_values(["label", "pooled"])
-    inputs = np.frombuffer(b"".join(got.pooled), np.float32).reshape(-1, SIZE)
-    model = spark.sparkContext.broadcast(Network(inputs, got.label.to_numpy(np.float64), prior))
+    network = Network(np.zeros((0, SIZE)), np.zeros(0), 0.5)
+    if counts:
+        rows = in_shards(one_for_each_id(texts.mapInArrow(pool, "id string, label int, input binary")), counts, held=5)
+        # One row for each shard.
+        n, *sums = sum(np.frombuffer(r.sums) for r in rows.select("input").mapInArrow(_moments, "sums binary").collect())
+        network.mean = np.array(sums[:SIZE]) / max(1, n)
+        network.spread = np.sqrt(np.maximum(0, np.array(sums[SIZE:]) / max(1, n) - network.mean**2)) + 1e-6
+        train(network, rows, RATE, PASSES, GROUP)
+        calibrate(network, rows, counts)
+    else:
+        network.weights = [np.zeros_like(w) for w in network.weights]
+    model = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

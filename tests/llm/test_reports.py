@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -123,6 +124,33 @@ def test_repeated_ids_bring_one_row_each(spark):
     assert [tuple(r) for r in learning.one_for_each_id(rows).collect()] == [(1, 0)]
 
 
+class Seen:
+    """Has one weight for each row, and every row that is learnt moves its own."""
+
+    def __init__(self, rows: int):
+        self.weights = [np.zeros(rows, np.float32)]
+
+    def slopes(self, inputs, labels, weights):
+        slopes = np.zeros_like(self.weights[0])
+        slopes[np.frombuffer(b"".join(inputs), np.int32)] = -weights
+        return [slopes]
+
+
+def test_every_labelled_row_is_learnt_or_held_back(spark):
+    number = 30_000
+    ids = pd.DataFrame({"doc_id": range(number), "label": [int(i % 50 == 0) for i in range(number)]})
+    known, counts = learning.label_of_each_id(spark.createDataFrame(ids), "label")
+    assert counts == {0: number * 49 // 50, 1: number // 50}
+    little_endian = F.unhex(F.concat(*[F.lpad(F.hex(F.shiftright("doc_id", 8 * k).bitwiseAND(255)), 2, "0") for k in range(4)]))
+    rows = learning.in_shards(known.select("label", little_endian.alias("input")), counts, held=4)
+    assert rows.rdd.getNumPartitions() == number // learning.SHARD_ROWS + 1
+    held = {int(np.frombuffer(r.input, np.int32)[0]) for r in rows.where("held").collect()}
+    network = Seen(number)
+    learning.train(network, rows, 0.01, 1, 64)
+    assert number / 5 < len(held) < number / 3
+    assert set(np.flatnonzero(network.weights[0] == 0)) == held
+
+
 def test_pipeline_stages(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     left = {}
