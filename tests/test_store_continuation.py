@@ -123,3 +123,13 @@ def test_a_topic_with_idle_partitions_resumes(spark):
     positions = spark.createDataFrame([("plays", 0, 3), ("plays", 1, 1), ("other", 2, 9)], "topic string, partition int, next_offset bigint")
     left = from_positions(records, positions).groupBy("partition").count().collect()
     assert {r.partition: r["count"] for r in left} == {1: 2, 2: 3, 3: 3}
+
+
+def test_a_store_that_started_empty_is_read_with_one_shuffle(spark):
+    store_dir = new_work_dir(spark, "one-shuffle")
+    for run, value in ((1, 3), (2, None), (3, 5)):
+        rows = spark.createDataFrame([("word", "be", value), ("word", f"word{run}", run)], "kind string, key string, value long")
+        changes.append_changes(store_dir, rows, run)
+    counts = changes.read_table(spark, store_dir, changes.WORD_COUNT)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {r.word: r["count"] for r in counts.collect()} == {"be": 5, "word1": 1, "word2": 2, "word3": 3}
