@@ -152,3 +152,15 @@ def test_burst_days_of_the_topic(spark, odd_dir):
     found = lt.word_burst_days(spark, odd_dir)
     assert found.schema.simpleString() == "struct<word:string,day:date,count:bigint,expected:double>"
     assert found.where(F.col("word").isNull() | (F.col("word") == "")).isEmpty()
+
+
+def test_a_long_performance_is_kept_phrase_by_phrase(spark):
+    # Half hours and phrases made up for the test.
+    start = dt.datetime(2026, 4, 1, 10)
+    rows = [(0, start + dt.timedelta(minutes=30 * i), f"line {i % 7}") for i in range(40)]
+    found = spark.createDataFrame(rows, "partition int, slot timestamp, phrase string").withColumns({"started_at": F.col("slot"), "ended_at": F.col("slot")})
+    plays = spark.createDataFrame([("b", "line 1"), ("b", "line 2"), ("a", "line 3"), ("a", "line 4"), ("a", "unheard")], "file_path string, phrase string")
+    entry = performances.with_plays(performances.in_performances(found), plays)
+    got = entry.collect()
+    assert [(r.file_path, r.heard_phrases, r.matched_phrases, r.play_phrases, len(r.slots)) for r in got] == [("a", 7, 2, 3, 40)]
+    assert "collect_list" not in entry._jdf.queryExecution().optimizedPlan().toString()
