@@ -55,10 +55,17 @@ def label_of_each_id(labels: DataFrame, label_col: str, id_col: str = "doc_id")
     return known, {r.label: r["count"] for r in known.groupBy("label").count().collect()}
 
 
-def one_for_each_id(rows: DataFrame) -> DataFrame:
-    """``rows(id, ...)`` without the id, one row for each, however often they repeat."""
+def one_for_each_id(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``rows(id, ...)`` without the id, one row for each, however often they repeat.
+
+    With ``known(id, label)`` only those that have a label, and the label
+    too. The rows already lie by id then, so they are not moved again.
+    """
     values = [c for c in rows.columns if c != "id"]
-    return rows.groupBy("id").agg(F.min(F.struct(*values)).alias("row")).select("row.*")
+    once = rows.groupBy("id").agg(F.min(F.struct(*values)).alias("row"))
+    if known is None:
+        return once.select("row.*")
+    return once.join(known.select(F.col("id").cast("string"), "label"), "id").select("label", "row.*")
 
 
 def in_shards(rows: DataFrame, counts: dict[int, int], held: int) -> DataFrame:
@@ -130,8 +137,10 @@ def train(network, rows: DataFrame, rate: float, passes: int, group: int) -> Non
                     [pa.array(shard), pa.array(np.arange(len(change), dtype=np.int32)), pa.array([x.tobytes() for x in change], pa.binary())], ["shard", "block", "change"]
                 )
 
-        changes = learnt.mapInArrow(improve, schema).repartition("block").sortWithinPartitions("block", "shard").mapInArrow(_averaged, schema)
         whole = np.zeros_like(_flat(network.weights))
+        # A small network has few blocks, and no more tasks than those.
+        changes = learnt.mapInArrow(improve, schema).repartitionById(len(whole), "block")
+        changes = changes.sortWithinPartitions("block", "shard").mapInArrow(_averaged, schema)
         # As many rows as the network has blocks of weights.
         for row in changes.collect():
             whole[row.block] = np.frombuffer(row.change, np.float32)

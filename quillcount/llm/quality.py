@@ -159,13 +159,13 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality
         for batch in batches:
             for part, texts in text_slices(batch):
                 found = pooled(texts, held.value)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([x.tobytes() for x in found], pa.binary())], ["id", "label", "input"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["id", "input"])
 
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(known, id_col)
-    texts = texts.select(F.col(id_col).cast("string").alias("id"), "label", "text")
+    # Only the short vectors travel to the labels, not the texts.
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     network = Network(np.zeros((0, SIZE)), np.zeros(0), 0.5)
     if counts:
-        rows = in_shards(one_for_each_id(texts.mapInArrow(pool, "id string, label int, input binary")), counts, held=5)
+        rows = in_shards(one_for_each_id(texts.mapInArrow(pool, "id string, input binary"), known.withColumnRenamed(id_col, "id")), counts, held=5)
         # One row for each shard.
         n, *sums = sum(np.frombuffer(r.sums) for r in rows.select("input").mapInArrow(_moments, "sums binary").collect())
         network.mean = np.array(sums[:SIZE]) / max(1, n)

@@ -118,15 +118,24 @@ def toxicity_scorer(
         for batch in batches:
             for part, texts in text_slices(batch):
                 slots, first = word_slots(texts)
-                cut = [slots[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(cut, pa.binary())], ["id", "label", "lang", "input"])
+                short = slots.astype(np.uint16)
+                cut = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(cut, pa.binary())], ["id", "lang", "input"])
+
+    def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = [np.frombuffer(x, np.uint16).astype(np.int32).tobytes() for x in batch.column("input").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(slots, pa.binary())], ["label", "lang", "input"])
 
     lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None)
-    texts = docs.select(id_col, lang.cast("string").alias("lang"), F.col(text_col).alias("text")).join(known, id_col)
-    texts = texts.select(F.col(id_col).cast("string").alias("id"), "label", "lang", "text")
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("id"), lang.cast("string").alias("lang"), F.col(text_col).alias("text")
+    )
     network, thresholds = ConvolutionalNetwork(), {None: 0.5}
     if counts:
-        rows = in_shards(one_for_each_id(texts.mapInArrow(hashed, "id string, label int, lang string, input binary")), counts, held=4)
+        # Slots of two bytes travel to the labels, not the texts.
+        found = one_for_each_id(texts.mapInArrow(hashed, "id string, lang string, input binary"), known.withColumnRenamed(id_col, "id"))
+        rows = in_shards(found.mapInArrow(widened, "label int, lang string, input binary"), counts, held=4)
         train(network, rows, RATE, PASSES, GROUP)
         thresholds |= best_thresholds(calibrate(network, rows, counts))
     model = spark.sparkContext.broadcast(network)

@@ -124,6 +124,21 @@ def test_repeated_ids_bring_one_row_each(spark):
     assert [tuple(r) for r in learning.one_for_each_id(rows).collect()] == [(1, 0)]
 
 
+@pytest.mark.parametrize("module,report", [(quality, quality.quality_report), (toxicity, toxicity.toxicity_report)])
+def test_texts_are_not_moved_to_their_labels(spark, tables, monkeypatch, module, report):
+    plans = []
+
+    def planned(rows, counts, held):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return learning.in_shards(rows, counts, held)
+
+    monkeypatch.setattr(module, "in_shards", planned)
+    report(spark, tables)
+    # What lies between the texts' scan and the first step in Python.
+    from_texts = plans[0].split("MapInArrow")[-1].split("Scan")[0]
+    assert "Exchange" not in from_texts and "Join" not in from_texts
+
+
 class Seen:
     """Has one weight for each row, and every row that is learnt moves its own."""
 
