@@ -65,7 +65,7 @@ def revise_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three tables after a batch run over the corpus and a run over all revisions of its files."""
     store_dir = new_work_dir(spark, "revised-store")
     files = count_files(spark, tables_dir).first()["files_processed"]
-    count_corpus(spark, corpus_lines(spark, tables_dir, kept_only=True), files, store_dir)
+    count_corpus(spark, corpus_lines(spark, tables_dir, kept_only=True, dedup=False), files, store_dir)
     apply_revisions(spark, read_table(spark, tables_dir, "file_revisions"), store_dir, next_run(spark, store_dir))
     return tables_as_rows(read_store_tables(spark, store_dir))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quillcount.session import new_work_dir
 from quillcount.sources.corpus import clean_corpus_lines
+from quillcount.sources.file_texts import read_text, write_text
 
 
 def test_neighbouring_lines_stay_together(spark):
@@ -16,3 +18,10 @@ def test_neighbouring_lines_stay_together(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(r.line_no for r in rows) == list(range(2048))
     assert len({(r.line_no // 1024, r.part) for r in rows}) == 2
+
+
+def test_repeated_lines_are_stored_once(spark):
+    lines = spark.createDataFrame([("a", 1, "one"), ("a", 2, "one"), ("b", 1, "one")] * 2, "file_path string, line_no long, line string")
+    store = new_work_dir(spark, "texts")
+    write_text(lines.repartition(3), store, 1)
+    assert sorted((r.file_path, r.line) for r in read_text(spark, store).collect()) == [("a", "one"), ("a", "one"), ("b", "one")]
