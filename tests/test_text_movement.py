@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quillcount.session import new_work_dir
-from quillcount.sources.corpus import clean_corpus_lines
+from quillcount.sources.corpus import clean_corpus_lines, read_text_folder
 from quillcount.sources.file_texts import read_text, write_text
 
 
@@ -25,3 +25,11 @@ def test_repeated_lines_are_stored_once(spark):
     store = new_work_dir(spark, "texts")
     write_text(lines.repartition(3), store, 1)
     assert sorted((r.file_path, r.line) for r in read_text(spark, store).collect()) == [("a", "one"), ("a", "one"), ("b", "one")]
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for k in range(400):
+        (tmp_path / f"{k}.txt").write_text(f"line {k}\nlast")
+    lines, n_files = read_text_folder(spark, str(tmp_path))
+    assert n_files == 400 and lines.count() == 800
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
