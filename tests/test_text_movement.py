@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quillcount.session import new_work_dir
 from quillcount.sources.corpus import clean_corpus_lines, read_text_folder
 from quillcount.sources.file_texts import read_text, write_text
+from quillcount.streaming.corpus_job import record_items
 
 
 def test_neighbouring_lines_stay_together(spark):
@@ -33,3 +34,10 @@ def test_small_files_share_tasks(spark, tmp_path):
     lines, n_files = read_text_folder(spark, str(tmp_path))
     assert n_files == 400 and lines.count() == 800
     assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_a_phrase_adds_its_tokens_to_the_total_at_once(spark):
+    # Records made up for the test.
+    records = spark.createDataFrame([(0, 1, b"To be, or not"), (0, 2, b"..."), (0, 3, None)], "partition int, offset long, value binary")
+    rows = [(r.kind, r.key, r.times) for r in record_items(records).collect()]
+    assert [r for r in rows if r[:2] == ("stat", "word_count")] == [("stat", "word_count", sum(r[0] == "word" for r in rows))]
