@@ -12,52 +12,120 @@ all files go on alike to the left, no maximal passage starts.
 
 So the number of steps grows with the logarithm of the longest shared
 passage, and no step gathers a file or the copies of a passage in one task.
+
+Most of a corpus is said once. Before any passage is named, each run of
+``shortest`` words is known by a mark: the least hash of the shorter runs in
+it. Neighbours mostly have the same mark, so there are about three times fewer
+marks than words. Equal runs have equal marks, so only text whose mark occurs
+again is looked at further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcount.functions.text import plain_words
 from quillcount.operators.ranking import dense_ids
-from quillcount.operators.running import sum_before
 from quillcount.session import written
 
-#: Texts are stored in blocks of so many words.
+#: Lines of a file, by their numbers, whose words are kept in one row.
+LINES_TOGETHER = 1024
+#: Words that may be shared are stored in blocks of so many places.
 BLOCK_WORDS = 4096
 
 
-def text_blocks(phrases: DataFrame) -> DataFrame:
-    """``(file, block, words)``: the words of each file of ``phrases(file_path, line_no, phrase)``, running on across lines."""
-    ids = dense_ids(phrases.select("file_path").distinct(), [F.asc("file_path")], "file")
-    lines = phrases.join(ids, "file_path").select("file", "line_no", plain_words(F.col("phrase")).alias("words"))
-    lines = lines.where(F.size("words") > 0).withColumn("n", F.size("words"))
-    placed = sum_before(lines, ["file"], "line_no", "n", "start").select("file", "start", F.posexplode("words").alias("at", "word"))
-    place = F.col("start") + F.col("at")
-    blocks = placed.select("file", place.alias("place"), "word").groupBy("file", F.floor(F.col("place") / BLOCK_WORDS).alias("block"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))
-    return blocks.agg(F.transform(in_order, lambda w: w["word"]).alias("words"))
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _name(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def file_words(phrases: DataFrame) -> DataFrame:
+    """``(text, file_path, run, words)``: the words of neighbouring lines of ``phrases(file_path, line_no, phrase)``, repeated lines once."""
+    lines = phrases.withColumn("run", F.floor(F.col("line_no") / LINES_TOGETHER)).repartition("file_path", "run").distinct()
+    lines = lines.select("file_path", "run", "line_no", plain_words(F.col("phrase")).alias("words")).where(F.size("words") > 0)
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "words")))
+    runs = lines.groupBy("file_path", "run").agg(F.flatten(F.transform(in_order, lambda line: line["words"])).alias("words"))
+    return runs.select(F.monotonically_increasing_id().alias("text"), "file_path", "run", "words")
+
+
+def placed_texts(phrases: DataFrame, shortest: int) -> tuple[DataFrame, DataFrame]:
+    """``(text, words)`` and ``(text, file, start)``: texts that hold each run of ``shortest`` words of a file once, and their places.
+
+    Where the words of one row end, a short text of their last words and of
+    those that follow in the file holds the runs that go on across.
+    """
+    around = shortest - 1
+    n = F.size("words")
+    last = F.slice("words", F.greatest(n - around + 1, F.lit(1)), around)
+    runs = file_words(phrases).select("*", n.alias("n"), F.slice("words", 1, around).alias("first"), last.alias("last"))
+    runs = written(runs, "file-words")
+    ids = dense_ids(runs.select("file_path").distinct(), [F.asc("file_path")], "file")
+    along = Window.partitionBy("file").orderBy("run")
+    ends = runs.select("text", "file_path", "run", "n", "first", "last").join(ids, "file_path").select(
+        "text", "file", "n", F.size("last").alias("n_last"),
+        F.coalesce(F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+        F.concat("last", F.slice(F.flatten(F.collect_list("first").over(along.rowsBetween(1, around))), 1, around)).alias("words"),
+    )
+    ends = written(ends, "file-places")
+    across = (-1 - F.col("text")).alias("text")
+    texts = runs.select("text", "words").unionByName(ends.select(across, "words")).where(F.size("words") >= shortest)
+    places = ends.select("text", "file", "start").unionByName(ends.select(across, "file", (F.col("start") + F.col("n") - F.col("n_last")).alias("start")))
+    return texts, places
+
+
+def text_marks(words: Column, shortest: int) -> Column:
+    """Array of ``(mark, first, last)``: neighbouring runs of ``shortest`` words, by where they begin (from 0), with the same mark."""
+    begins = lambda found, more: F.sequence(F.lit(0), F.size(found) - 1 - more)
+    joined = lambda found, by: F.transform(begins(found, by), lambda i: F.xxhash64(F.get(found, i), F.get(found, i + by)))
+    hashes, short = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while 3 * short <= shortest:
+        hashes, short = _using(hashes, lambda found: joined(found, short)), 2 * short
+    more = shortest - short
+    least = lambda found: F.transform(begins(found, more), lambda i: F.array_min(F.array(*[F.get(found, i + k) for k in range(more + 1)])))
+    changes = lambda marks: F.filter(begins(marks, 0), lambda i: (i == 0) | (F.get(marks, i) != F.get(marks, i - 1)))
+    span = lambda marks, first, after: F.struct(F.get(marks, first).alias("mark"), first.alias("first"), (F.coalesce(after, F.size(marks)) - 1).alias("last"))
+    spans = lambda marks, at: F.transform(at, lambda first, i: span(marks, first, F.get(at, i + 1)))
+    return _using(_using(hashes, least), lambda marks: _using(changes(marks), lambda at: spans(marks, at)))
+
+
+def repeated_texts(phrases: DataFrame, shortest: int) -> DataFrame:
+    """``(file, runs, said)``: the ``(place, name)`` of each run of ``shortest`` words that may occur again, and the ``(place, word)`` in them."""
+    texts, places = placed_texts(phrases, shortest)
+    marks = written(texts.select("text", F.explode(text_marks(F.col("words"), shortest)).alias("m")).select("text", "m.*"), "text-marks")
+    again = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    spans = marks.join(again, "mark", "left_semi").groupBy("text").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    found = texts.join(spans.join(places, "text"), "text")
+    begins = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
+    inside = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"] + (shortest - 1)))))
+    place = lambda i: (F.col("start") + i).alias("place")
+    runs = F.transform(begins, lambda i: F.struct(place(i), _name(F.array_join(F.slice("words", i + 1, shortest), " ")).alias("name")))
+    said = F.transform(inside, lambda i: F.struct(place(i), F.get("words", i).alias("word")))
+    return written(found.select("file", runs.alias("runs"), said.alias("said")), "repeated-texts")
+
+
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """``(file, block, said)``: the ``(place, word)`` of ``texts(file, said)`` in order, each once."""
+    words = texts.select("file", F.explode("said").alias("at")).groupBy("file", F.floor(F.col("at.place") / BLOCK_WORDS).alias("block"))
+    return words.agg(F.array_sort(F.collect_set("at")).alias("said"))
+
+
 def _count_files(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` of passages that at least two files hold, with the number of ``files``."""
     return rows.join(rows.groupBy(*keys).agg(F.countDistinct("file").alias("files")).where("files > 1"), keys)
 
 
-def passage_names(blocks: DataFrame, shortest: int) -> DataFrame:
-    """``(size, file, place, name, files)`` of every shared passage of ``shortest``, twice, four times ... as many words."""
-    after = blocks.select("file", (F.col("block") - 1).alias("block"), F.slice("words", 1, shortest - 1).alias("after"))
-    words = F.concat("words", F.coalesce("after", F.array().cast("array<string>")))
-    runs = blocks.join(after, ["file", "block"], "left").select("file", "block", words.alias("words")).where(F.size("words") >= shortest)
-    names = F.transform(F.sequence(F.lit(1), F.size("words") - (shortest - 1)), lambda i: _name(F.array_join(F.slice("words", i, shortest), " ")))
-    level = runs.select("file", "block", F.posexplode(names).alias("at", "name")).select(
-        "file", (F.col("block") * BLOCK_WORDS + F.col("at")).alias("place"), "name"
-    )
+def passage_names(level: DataFrame, shortest: int) -> DataFrame:
+    """``(size, file, place, name, files)`` of every shared passage of ``shortest``, twice, four times ... as many words.
+
+    ``level(file, place, name)`` has at least the shared ones of ``shortest`` words.
+    """
     size, found = shortest, None
     while True:
         level = written(_count_files(level, ["name"]).select(F.lit(size).alias("size"), "file", "place", "name", "files"), "passage-names")
@@ -119,10 +187,9 @@ def passage_texts(blocks: DataFrame, passages: DataFrame) -> DataFrame:
     """``passages(file, place, words, files)`` with their text, put together from the blocks that hold it."""
     last = F.col("place") + F.col("words") - 1
     spread = passages.withColumn("block", F.explode(F.sequence(F.floor(F.col("place") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))))
-    begin = F.greatest(F.col("place") - F.col("block") * BLOCK_WORDS, F.lit(0))
-    end = F.least(last - F.col("block") * BLOCK_WORDS, F.lit(BLOCK_WORDS - 1))
-    text = F.array_join(F.slice("said", (begin + 1).cast("int"), (end - begin + 1).cast("int")), " ")
-    parts = spread.join(blocks.withColumnRenamed("words", "said"), ["file", "block"]).select("file", "place", "words", "files", "block", text.alias("text"))
+    inside = F.filter("said", lambda w: w["place"].between(F.col("place"), last))
+    text = F.array_join(F.transform(inside, lambda w: w["word"]), " ")
+    parts = spread.join(blocks, ["file", "block"]).select("file", "place", "words", "files", "block", text.alias("text"))
     in_order = F.array_sort(F.collect_list(F.struct("block", "text")))
     whole = parts.groupBy("file", "place", "words", "files").agg(F.array_join(F.transform(in_order, lambda p: p["text"]), " ").alias("passage"))
     return whole.select("passage", F.col("words").cast("bigint").alias("words"), F.col("files").cast("bigint").alias("files"))
@@ -131,11 +198,12 @@ def passage_texts(blocks: DataFrame, passages: DataFrame) -> DataFrame:
 def shared_passages(phrases: DataFrame, shortest: int = 12) -> DataFrame:
     """``(passage, words, files)``: every maximal passage of at least ``shortest`` words that two or more files hold.
 
-    ``phrases(file_path, line_no, phrase)`` has each line once. Passages run
-    on across lines, and a file counts once however often it holds one.
+    Repeated rows of ``phrases(file_path, line_no, phrase)`` count once.
+    Passages run on across lines, and a file counts once however often it
+    holds one.
     """
-    blocks = written(text_blocks(phrases), "text-blocks")
-    names = passage_names(blocks, shortest)
+    texts = repeated_texts(phrases, shortest)
+    names = passage_names(texts.select("file", F.explode("runs").alias("run")).select("file", "run.*"), shortest)
     ends = right_ends(names, written(possible_starts(names, shortest), "passage-starts"))
     # What goes on alike to the left in as many files is part of a longer passage.
     by_left = ends.groupBy("low", "name", "left").agg(
@@ -144,4 +212,4 @@ def shared_passages(phrases: DataFrame, shortest: int = 12) -> DataFrame:
     )
     maximal = by_left.groupBy("low", "name").agg(F.max("left_files").alias("left_files"), F.max("files").alias("files"), F.min("first").alias("first"))
     maximal = maximal.where("left_files < files").select("first.*", F.col("low").alias("words"), "files")
-    return passage_texts(blocks, maximal)
+    return passage_texts(text_blocks(texts), maximal)

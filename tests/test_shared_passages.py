@@ -44,6 +44,7 @@ def made_up_texts(seed: int) -> dict:
 @pytest.mark.parametrize("seed,block", [(1, 4096), (2, 7)])
 def test_passages_match_a_full_count(spark, monkeypatch, seed, block):
     monkeypatch.setattr(sp, "BLOCK_WORDS", block)
+    monkeypatch.setattr(sp, "LINES_TOGETHER", block)
     rng, texts, lines = random.Random(seed), made_up_texts(seed), []
     for name, words in texts.items():
         at = number = 0
@@ -58,5 +59,16 @@ def test_passages_match_a_full_count(spark, monkeypatch, seed, block):
     assert len(rows) == len(want) > 20
 
 
+def test_words_said_once_are_not_named(spark):
+    # Texts made up for the test: one sentence in common, all else said once.
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = own("s", 15)
+    lines = [("a", 1, own("a", 3000)), ("a", 1, own("a", 3000)), ("a", 2, shared), ("b", 1, shared), ("b", 5000, own("b", 3000))]
+    texts = sp.repeated_texts(spark.createDataFrame(lines, "file_path string, line_no long, phrase string"), 12).collect()
+    places = {(t.file, run.place) for t in texts for run in t.runs}
+    assert {(1, 3000 + i) for i in range(4)} | {(2, i) for i in range(4)} <= places
+    assert len(places) < 40
+
+
 def test_no_lines(spark):
     assert sp.shared_passages(spark.createDataFrame([], "file_path string, line_no long, phrase string")).collect() == []
