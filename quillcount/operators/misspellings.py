@@ -56,9 +56,12 @@ def likely_misspellings(counts: DataFrame, min_length: int = 4, factor: int = 10
     """
     long_enough = counts.where(F.length("word") >= min_length)
     models = long_enough.where(F.col("count") >= factor)
-    # No word much longer than every model can be a slip of one; very long tokens would have very many forms.
-    limits = models.agg(F.max(F.length("word")).alias("longest"), F.max("count").alias("most"))
-    rare = long_enough.crossJoin(F.broadcast(limits)).where((F.length("word") <= F.col("longest") + 1) & (F.col("count") * factor <= F.col("most")))
+    # One slip changes the length by one at most. Words without a partner of such a length are left out: very long ones would have very many forms.
+    near = F.explode(F.array(F.length("word") - 1, F.length("word"), F.length("word") + 1)).alias("length")
+    most = models.select(near, "count").groupBy("length").agg(F.max("count").alias("most"))
+    rare = long_enough.join(F.broadcast(most), F.length("word") == F.col("length")).where(F.col("count") * factor <= F.col("most")).select("word", "count")
+    least = rare.select(near, "count").groupBy("length").agg(F.min("count").alias("least"))
+    models = models.join(F.broadcast(least), F.length("word") == F.col("length")).where(F.col("count") >= factor * F.col("least"))
     slips = rare.select("word", "count", F.explode(slip_forms(F.col("word"))).alias("form"))
     known = models.select(F.col("word").alias("model"), F.col("count").alias("model_count"), F.explode(model_forms(F.col("word"))).alias("form"))
     met = slips.join(known, "form").where((F.col("model") != F.col("word")) & (F.col("model_count") >= factor * F.col("count")))

@@ -41,6 +41,12 @@ def test_misspellings_match_brute_force(spark):
     assert len(rows) == len(want) > 100
 
 
+def test_a_long_common_word_without_a_partner_has_no_forms(spark):
+    counts = [("x" * 20_000, 20), ("y" * 30_000, 400), ("abcd", 100), ("abce", 1)]
+    rows = likely_misspellings(spark.createDataFrame(counts, "word string, count long"), factor=10).collect()
+    assert [tuple(r) for r in rows] == [("abce", 1, "abcd", 100)]
+
+
 def test_last_revision_replaces_a_file(spark):
     lines = spark.createDataFrame([("a", 1, "old"), ("b", 1, "stays"), ("c", 4, "withdrawn")], "file_path string, line_no long, line string")
     revisions = spark.createDataFrame(
