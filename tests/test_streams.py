@@ -242,3 +242,19 @@ def test_duckdb_utf8_repair_matches_spark(spark):
     ours = {r.i: r.s for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect()}
     assert ours == duck
     assert ours[len(samples) - 1] == "a\ufffdb"
+
+
+def test_a_micro_batch_is_worked_out_once(spark):
+    work, worked_out = new_work_dir(spark, "stream-once"), spark.sparkContext.accumulator(0)
+    spark.createDataFrame([("to", 5)], "word string, count bigint").write.parquet(f"{work}/seed")
+
+    def counted(row):
+        worked_out.add(1)
+        return row
+
+    # Made-up totals of one micro-batch for the test.
+    totals = spark.sparkContext.parallelize([("word", "to", 3, None), ("word", "be", 1, None)], 1).map(counted)
+    batch = spark.createDataFrame(totals, "kind string, key string, count bigint, max_offset bigint")
+    job._write_batch(spark, f"{work}/tables", "play-lines", f"{work}/seed")(batch, 0)
+    assert {r.word: r["count"] for r in job.read_tables(spark, f"{work}/tables")["word_count"].collect()} == {"to": 8, "be": 1}
+    assert worked_out.value == 2
